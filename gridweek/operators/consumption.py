@@ -86,12 +86,14 @@ def publications(df: DataFrame) -> DataFrame:
     """One row per zone, canonical segment, week and publication time.
 
     Rows whose segment matches none of the three are left out; exact
-    repeats collapse. Partial aggregation collapses repeats before the
-    shuffle, so a hot key never ships all its copies.
+    repeats collapse. Should different rows share one publication time,
+    the greatest row wins (fields compared in order, null lowest), so the
+    choice is deterministic. Partial aggregation collapses repeats before
+    the shuffle, so a hot key never ships all its copies.
     """
     keyed = with_segment(df).where(F.col("segment").isNotNull())
     return keyed.groupBy("zone_id", "segment", "date_debut", "date_publication").agg(
-        F.any_value(_current_struct()).alias("row")
+        F.max(_current_struct()).alias("row")
     )
 
 
@@ -120,6 +122,30 @@ def latest_revision(df: DataFrame) -> DataFrame:
     )
 
 
+def latest_per_key(keyed: DataFrame) -> DataFrame:
+    """Per zone, segment and week the latest publication of rows with a ``segment``.
+
+    Ordered by publication time, then by the row itself (null lowest), the
+    same tie rule as :func:`publications`. One aggregation with partial
+    aggregation; used by the incremental merges on each batch.
+    """
+    ranked = F.struct(
+        F.col("date_publication"),
+        F.col("date_fin"),
+        F.col("week"),
+        F.col(ACTUAL).alias("conso_tr"),
+        F.col(NORMAL).alias("conso_tn"),
+        F.col("nb_points_soutirage"),
+    )
+    agg = keyed.groupBy("zone_id", "segment", "date_debut").agg(F.max(ranked).alias("r"))
+    return agg.select(*[F.col(c) if c in ("zone_id", "segment", "date_debut") else F.col(f"r.{c}").alias(c) for c in CURRENT_COLUMNS])
+
+
+# Ordering of current-state rows when resolving a change log: publication
+# time first, then the row itself, as in :func:`latest_per_key`.
+STATE_ORDER = ("date_publication", "date_fin", "week", "conso_tr", "conso_tn", "nb_points_soutirage")
+
+
 def revision_history(df: DataFrame) -> DataFrame:
     """Every publication of every key with its validity interval.
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from gridweek.functions.labels import canonical_segment
 from gridweek.functions.timestamps import utc_date
+from gridweek.operators.consumption import STATE_ORDER, latest_per_key
 from gridweek.sources import keyed_log
 
 KEY = ["zone_id", "segment", "date_debut"]
@@ -67,16 +68,7 @@ def apply_batch(batch: DataFrame, *, target: str, quarantine: str, month: str) -
     """Merge one batch: latest row per key to the log, unknown segments to quarantine."""
     rows = batch.withColumn("segment", canonical_segment(F.col("segment_client")))
     known = rows.where(F.col("segment").isNotNull())
-    values = F.struct(
-        F.col("date_fin"),
-        F.col("week"),
-        F.col("conso_lissee_tr_ref").alias("conso_tr"),
-        F.col("conso_lissee_tn_ref").alias("conso_tn"),
-        F.col("nb_points_soutirage"),
-        F.col("date_publication"),
-    )
-    latest = known.groupBy(*KEY).agg(F.max_by(values, F.col("date_publication")).alias("r"))
-    keyed_log.write_batch(latest.select(*KEY, "r.*"), target, month)
+    keyed_log.write_batch(latest_per_key(known), target, month)
     unknown = rows.where(F.col("segment").isNull()).drop("segment", "batch_month")
     keyed_log.write_batch(unknown, quarantine, month)
 
@@ -114,5 +106,5 @@ def merge_monthly_batches(
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
     """Current state: per key the row with the latest publication."""
-    current = keyed_log.read_current(spark, target, KEY, ["date_publication"])
+    current = keyed_log.read_current(spark, target, KEY, list(STATE_ORDER))
     return current.select(*STATE_COLUMNS)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridweek.functions.labels import canonical_segment
+from gridweek.operators.consumption import STATE_ORDER, latest_per_key
 from gridweek.sources import keyed_log
 from gridweek.streaming.sources import read_stream, run
 
@@ -92,18 +93,9 @@ def current_state_stream(
     if it is later, whatever the batch boundaries.
     """
     rows = _canonical(read_stream(spark, source, max_files_per_trigger))
-    values = F.struct(
-        F.col("date_fin"),
-        F.col("week"),
-        F.col("conso_lissee_tr_ref").alias("conso_tr"),
-        F.col("conso_lissee_tn_ref").alias("conso_tn"),
-        F.col("nb_points_soutirage"),
-        F.col("date_publication"),
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.groupBy(*KEY).agg(F.max_by(values, F.col("date_publication")).alias("r"))
-        keyed_log.write_batch(latest.select(*KEY, "r.*"), target, batch_id)
+        keyed_log.write_batch(latest_per_key(batch), target, batch_id)
 
     query = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return run(query, available_now)
@@ -111,5 +103,5 @@ def current_state_stream(
 
 def read_current_state(spark: SparkSession, target: str) -> DataFrame:
     """The current table maintained by :func:`current_state_stream`."""
-    current = keyed_log.read_current(spark, target, list(KEY), ["date_publication"])
+    current = keyed_log.read_current(spark, target, list(KEY), list(STATE_ORDER))
     return current.select(*STATE_COLUMNS)
