@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 ISO_DATETIME_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$"
 )
-_NO_SECONDS = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?$"
-_HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
+# The common complete layout (seconds and offset present): cast as it is.
+_COMPLETE_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
@@ -33,13 +33,24 @@ def parse_timestamp(text: Column | str) -> Column:
 
     Bad text (other layouts, impossible dates, trailing words, empty, null)
     gives null and never raises, whatever the ANSI setting of the session.
+    Text with seconds and an offset is cast as it is after one regular
+    expression. Other valid text is completed first by fixed-position string
+    slicing: seconds are present when character 17 is ``:``, and an offset
+    when the text ends in ``Z`` or its sixth-last character is a sign.
     """
     t = _as_col(text)
-    with_seconds = F.regexp_replace(t, _NO_SECONDS, "$1T$2:00$3")
-    with_offset = F.when(
-        with_seconds.rlike(_HAS_OFFSET), with_seconds
-    ).otherwise(F.concat(with_seconds, F.lit("Z")))
-    return F.when(t.rlike(ISO_DATETIME_PATTERN), with_offset).try_cast("timestamp")
+    n = F.length(t)
+    has_z = F.endswith(t, F.lit("Z"))
+    has_hhmm = F.substring(t, -6, 1).isin("+", "-")
+    off_len = F.when(has_z, 1).when(has_hhmm, 6).otherwise(0)
+    body = t.substr(F.lit(1), n - off_len)
+    offset = F.when(off_len > 0, t.substr(n - off_len + 1, off_len)).otherwise(F.lit("Z"))
+    seconds = F.when(F.substring(t, 17, 1) == ":", F.lit("")).otherwise(F.lit(":00"))
+    normalized = F.concat(body, seconds, offset)
+    text_to_cast = F.when(t.rlike(_COMPLETE_PATTERN), t).when(
+        t.rlike(ISO_DATETIME_PATTERN), normalized
+    )
+    return text_to_cast.try_cast("timestamp")
 
 
 def _day_from_micros(micros: Column) -> Column:

@@ -147,16 +147,44 @@ def latest_reading(obs: DataFrame) -> DataFrame:
     )
 
 
+# Above this many distinct spellings the label map is not broadcast and
+# spellings are matched row by row instead.
+LABEL_MAP_LIMIT = 100_000
+
+
+def region_label_map(df: DataFrame, regions: DataFrame, text_col: str) -> DataFrame:
+    """Distinct spellings of ``text_col`` with the region name each matches.
+
+    Matching compares ``match_key`` of both sides (accents, case, hyphens and
+    surrounding blanks ignored); spellings matching no region are absent.
+    The expensive text normalisation runs once per distinct spelling.
+    """
+    names = broadcast_if_bounded(
+        regions.select(F.col("nom_region").alias("_canonical"), match_key("nom_region").alias("_k"))
+    )
+    labels = df.select(F.col(text_col).alias("_label")).where(F.col("_label").isNotNull()).distinct()
+    return labels.withColumn("_k", match_key(F.col("_label"))).join(names, "_k").select(
+        "_label", "_canonical"
+    )
+
+
 def canonical_regions(
     df: DataFrame, regions: DataFrame, text_col: str, how: str = "inner"
 ) -> DataFrame:
     """Add ``_canonical``, the region name a dirty region text matches.
 
-    Matching compares ``match_key`` of both sides (accents, case, hyphens and
-    surrounding blanks ignored). With ``how="inner"`` unmatched and null rows
-    are left out; with ``how="left"`` they get a null name. The region table
-    has a fixed handful of rows and is broadcast after a size check.
+    With ``how="inner"`` unmatched and null rows are left out; with
+    ``how="left"`` they get a null name. Rows are matched through the map of
+    distinct spellings, broadcast after a size check, so each row costs one
+    hash lookup on its raw text; with too many spellings to broadcast, rows
+    are matched by their own ``match_key`` against the region table.
     """
+    mapping = region_label_map(df, regions, text_col).cache()
+    if mapping.limit(LABEL_MAP_LIMIT + 1).count() <= LABEL_MAP_LIMIT:
+        lookup = F.broadcast(mapping.withColumnRenamed("_label", "_raw"))
+        joined = df.join(lookup, df[text_col] == lookup["_raw"], how)
+        return joined.drop("_raw")
+    mapping.unpersist()
     names = broadcast_if_bounded(
         regions.select(F.col("nom_region").alias("_canonical"), match_key("nom_region").alias("_k"))
     )
