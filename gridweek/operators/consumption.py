@@ -8,25 +8,28 @@ consumption, republished with revised figures over time.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridweek.functions.labels import canonical_segment, slug_text
 from gridweek.functions.timestamps import iso_week, iso_year
-from gridweek.operators.relational import broadcast_if_bounded, publish
+from gridweek.operators.relational import broadcast_if_bounded, publish, quote
 
 ACTUAL = "conso_lissee_tr_ref"
 NORMAL = "conso_lissee_tn_ref"
 SEGMENT_TEXT = "segment_client"
 
-# Output columns of the below-normal query, mapped from the input columns.
-BELOW_NORMAL_COLUMNS = (
-    ("date_fin", "date_fin"),
-    ("week", "week"),
-    (SEGMENT_TEXT, "segment"),
-    (ACTUAL, "conso_tr"),
-    (NORMAL, "conso_tn"),
-)
+# Input columns of the below-normal query, by role.
+DEFAULT_COLUMNS = {
+    "segment": SEGMENT_TEXT,
+    "date": "date_fin",
+    "week": "week",
+    "actual": ACTUAL,
+    "normal": NORMAL,
+}
 
 CURRENT_COLUMNS = (
     "zone_id",
@@ -41,26 +44,61 @@ CURRENT_COLUMNS = (
 )
 
 
-def below_normal_rows(df: DataFrame, segments) -> DataFrame:
+def _measure(df: DataFrame, name: str, decimal: str) -> F.Column:
+    """A measure column as a double; text measures are parsed with ``decimal``."""
+    col = F.col(quote(name))
+    if isinstance(df.schema[name].dataType, T.StringType):
+        text = F.trim(col)
+        if decimal != ".":
+            text = F.translate(text, decimal, ".")
+        return text.try_cast("double")
+    return col
+
+
+def below_normal_rows(
+    df: DataFrame,
+    segments,
+    *,
+    columns: Mapping[str, str] | None = None,
+    decimal: str = ".",
+) -> DataFrame:
     """Rows of the given segments whose actual is strictly below normal.
 
     Segment text must match exactly; null or equal measures drop out; each
     kept input row gives one output row (repeats and revisions stay).
+    ``columns`` renames the inputs (keys ``segment``, ``date``, ``week``,
+    ``actual``, ``normal``); measures read as text (decimal commas) are
+    compared as numbers, never as strings.
     """
+    names = {**DEFAULT_COLUMNS, **(columns or {})}
     segs = [segments] if isinstance(segments, str) else list(segments)
-    cond = F.col(SEGMENT_TEXT).isin(segs) & (F.col(ACTUAL) < F.col(NORMAL))
-    return df.where(cond).select([F.col(src).alias(out) for src, out in BELOW_NORMAL_COLUMNS])
+    actual = _measure(df, names["actual"], decimal)
+    normal = _measure(df, names["normal"], decimal)
+    cond = F.col(quote(names["segment"])).isin(segs) & (actual < normal)
+    return df.where(cond).select(
+        F.col(quote(names["date"])).alias("date_fin"),
+        F.col(quote(names["week"])).alias("week"),
+        F.col(quote(names["segment"])).alias("segment"),
+        actual.alias("conso_tr"),
+        normal.alias("conso_tn"),
+    )
 
 
 def below_normal_weeks(
-    df: DataFrame, segment: str, *, publish_view: bool = True
+    df: DataFrame,
+    segment: str,
+    *,
+    columns: Mapping[str, str] | None = None,
+    decimal: str = ".",
+    publish_view: bool = True,
 ) -> DataFrame:
     """Weeks of one segment with actual strictly below normal, by end date.
 
     Ordered by ``date_fin`` ascending with null dates first. The result is
     cached and published as view ``result_api_<slug of segment>``.
     """
-    result = below_normal_rows(df, segment).orderBy(F.col("date_fin").asc_nulls_first())
+    rows = below_normal_rows(df, segment, columns=columns, decimal=decimal)
+    result = rows.orderBy(F.col("date_fin").asc_nulls_first())
     if publish_view:
         result = publish(result, f"result_api_{slug_text(segment)}")
     return result

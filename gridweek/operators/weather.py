@@ -25,7 +25,7 @@ from gridweek.functions.timestamps import (
     week_monday,
     week_year,
 )
-from gridweek.operators.relational import broadcast_if_bounded
+from gridweek.operators.relational import broadcast_if_bounded, quote
 
 TIME_TEXT = "date_obs"
 REGION_TEXT = "region_name"
@@ -43,13 +43,19 @@ def with_obs_time(obs: DataFrame, time_col: str = TIME_TEXT) -> DataFrame:
     return obs.withColumn("obs_time", parse_timestamp(F.col(time_col)))
 
 
-def with_week_key(df: DataFrame, mode: str = "calendar", ts: str = "obs_time") -> DataFrame:
-    """Add ``annee`` and ``week`` of an instant in UTC.
+def with_week_key(
+    df: DataFrame, mode: str = "calendar", ts: str = "obs_time", time_zone: str = "UTC"
+) -> DataFrame:
+    """Add ``annee`` and ``week`` of an instant, with days cut in ``time_zone``.
 
     ``mode="calendar"`` pairs the calendar year with the ISO week;
-    ``mode="iso"`` uses the ISO week-based year.
+    ``mode="iso"`` uses the ISO week-based year. The result never depends
+    on the session time zone.
     """
-    day = utc_date(F.col(ts))
+    if time_zone.upper() == "UTC":
+        day = utc_date(F.col(ts))
+    else:
+        day = local_date(F.col(ts), F.lit(time_zone))
     return df.withColumn("annee", week_year(day, mode)).withColumn("week", iso_week(day))
 
 
@@ -58,18 +64,28 @@ def weekly_mean_temperature(
     *,
     region: str | None = None,
     week_year_mode: str = "calendar",
+    time_zone: str = "UTC",
+    time_col: str = TIME_TEXT,
+    region_col: str = REGION_TEXT,
+    temperature_col: str = TEMPERATURE,
 ) -> DataFrame:
     """Mean temperature per region text, year and ISO week.
 
     ``region`` keeps only rows whose region text equals it exactly. Every
     row weighs one (repeats and corrections count each time); null readings
     are ignored and an all-null week gives null; unparseable times form one
-    group with null year and week.
+    group with null year and week. Days are cut in ``time_zone`` (UTC by
+    default). Column names are settings, for exports with other headers.
     """
-    rows = obs if region is None else obs.where(F.col(REGION_TEXT) == F.lit(region))
-    keyed = with_week_key(with_obs_time(rows), week_year_mode)
-    return keyed.groupBy(F.col(REGION_TEXT).alias("region"), "annee", "week").agg(
-        F.avg(TEMPERATURE).alias("temp_moy")
+    reg = F.col(quote(region_col))
+    rows = obs if region is None else obs.where(reg == F.lit(region))
+    keyed = with_week_key(
+        rows.withColumn("obs_time", parse_timestamp(F.col(quote(time_col)))),
+        week_year_mode,
+        time_zone=time_zone,
+    )
+    return keyed.groupBy(reg.alias("region"), "annee", "week").agg(
+        F.avg(F.col(quote(temperature_col))).alias("temp_moy")
     )
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from gridweek.functions.labels import canonical_segment
 from gridweek.functions.labels import label_slug as slug_expr
+from gridweek.operators import consumption as C
+from gridweek.operators import forecast as FC
 from gridweek.operators import regional as R
 from gridweek.operators import weather as W
 from gridweek.operators.relational import publish
@@ -166,3 +168,20 @@ def label_slug(spark: SparkSession, data_dir: str) -> DataFrame:
         part = df.select(F.col(column).alias("label")).where(F.col("label").isNotNull()).distinct()
         labels = part if labels is None else labels.unionByName(part)
     return labels.distinct().select("label", slug_expr(F.col("label")).alias("slug"))
+
+
+def normal_consumption_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out forecast of normal weekly consumption per zone and segment.
+
+    Trains a heating-degree and holiday model per zone and segment on the
+    weeks before 2024 and predicts the normal figure of the 2024 weeks
+    from their regional mean temperature.
+    """
+    current = C.latest_revision(read_table(spark, data_dir, "weekly_consumption"))
+    zones = read_table(spark, data_dir, "delivery_zones").select("zone_id", "code_region")
+    zone_regions = zones.join(
+        regions(spark, data_dir).select("code_region", F.col("nom_region").alias("region")),
+        "code_region",
+    ).select("zone_id", "region")
+    rows = FC.training_rows(current, zone_regions, _weekly_clean(spark, data_dir))
+    return FC.forecast_normal(rows)
