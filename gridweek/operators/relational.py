@@ -104,12 +104,21 @@ def read_view(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(quote(name))
 
 
-def broadcast_if_bounded(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a dimension table only after checking it holds few rows.
+def broadcast_if_bounded(
+    df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, *, cache: bool = False
+) -> DataFrame:
+    """Broadcast a small table only after checking it holds few rows.
 
     The check reads at most ``limit + 1`` rows. Above the limit the table is
-    returned as is, and the planner (with AQE) picks a shuffle join.
+    returned as is, and the planner (with AQE) picks a shuffle join. With
+    ``cache=True`` a computed table (an aggregate) is cached for the check,
+    so the broadcast reuses its rows instead of computing them again; the
+    cache is released when the table turns out too large.
     """
+    if cache:
+        df = df.cache()
     if df.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
+    if cache:
+        df.unpersist()
     return df

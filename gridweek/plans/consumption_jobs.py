@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridweek.functions.labels import SEGMENTS
 from gridweek.operators import consumption as C
-from gridweek.operators.relational import count_rows, earliest, preview, project, publish, slice_by
+from gridweek.operators.relational import earliest, preview, project, publish, slice_by
 from gridweek.session import new_work_dir
 from gridweek.sources.tables import read_table
 
@@ -86,17 +86,19 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of the table and of two below-normal results (one absent segment)."""
+    """Row counts of the table and of two below-normal results (one absent segment).
+
+    All three counts come from one scan: conditional counts in a single
+    aggregation, unpivoted to one row per target.
+    """
     wc = weekly(spark, data_dir)
-    parts = [
-        count_rows(wc, WEEKLY),
-        count_rows(C.below_normal_rows(wc, "Résidentiels"), "below_normal_residentiels"),
-        count_rows(C.below_normal_rows(wc, "Industriels"), "below_normal_industriels"),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    below = F.col(C.ACTUAL) < F.col(C.NORMAL)
+    counts = wc.agg(
+        F.count(F.lit(1)).alias(WEEKLY),
+        F.count_if((F.col(C.SEGMENT_TEXT) == "Résidentiels") & below).alias("below_normal_residentiels"),
+        F.count_if((F.col(C.SEGMENT_TEXT) == "Industriels") & below).alias("below_normal_industriels"),
+    )
+    return counts.unpivot([], counts.columns, "target", "rows")
 
 
 def cached_view(spark: SparkSession, data_dir: str, view: str = "consumption_current") -> DataFrame:

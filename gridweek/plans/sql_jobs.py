@@ -22,9 +22,14 @@ SEGMENT_KEYS = {
 
 
 def publish_consumption(
-    spark: SparkSession, data_dir: str, view: str = K.CONSUMPTION_VIEW, cache: bool = True
+    spark: SparkSession, data_dir: str, view: str = K.CONSUMPTION_VIEW, cache: bool = False
 ) -> DataFrame:
-    """Load weekly consumption once and publish it as the consumption view."""
+    """Publish weekly consumption once as the consumption view.
+
+    The view is not cached by default: statements over it then keep their
+    filters and column pruning in the Parquet scan, and the raw table is
+    never held in executor memory; the result views are what is cached.
+    """
     return publish(read_table(spark, data_dir, "weekly_consumption"), view, cache=cache)
 
 
@@ -104,21 +109,21 @@ def sql_api_parity(
 ) -> DataFrame:
     """Row counts of the SQL and API forms of below-normal weeks per segment.
 
-    Both forms are tagged and stacked, then counted in one aggregation and
-    left-joined to the requested segments, so a segment without rows shows
-    0 and 0. ``same`` is false when the forms disagree.
+    The SQL form runs each segment's stored statement; the API form covers
+    all segments in one filtered pass. Both are tagged and stacked, counted
+    in one aggregation and left-joined to the requested segments, so a
+    segment without rows shows 0 and 0. ``same`` is false when the forms
+    disagree.
     """
-    base = publish_consumption(spark, data_dir, cache=False)
-    stacked = None
+    base = publish_consumption(spark, data_dir)
+    stacked = C.below_normal_rows(base, list(segments)).select(
+        F.col("segment").alias("req"), F.lit("api").alias("form")
+    )
     for seg in segments:
         sql_rows = K.below_normal_weeks_sql(spark, K.CONSUMPTION_VIEW, seg).select(
             F.lit(seg).alias("req"), F.lit("sql").alias("form")
         )
-        api_rows = C.below_normal_rows(base, seg).select(
-            F.lit(seg).alias("req"), F.lit("api").alias("form")
-        )
-        part = sql_rows.unionByName(api_rows)
-        stacked = part if stacked is None else stacked.unionByName(part)
+        stacked = stacked.unionByName(sql_rows)
     counts = stacked.groupBy("req").agg(
         F.count_if(F.col("form") == "sql").alias("sql_rows"),
         F.count_if(F.col("form") == "api").alias("api_rows"),

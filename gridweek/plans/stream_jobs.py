@@ -81,12 +81,8 @@ def consumption_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumption_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current consumption table after merging every monthly batch in order."""
     work = new_work_dir(spark, "consumption_upsert")
-    upsert.stage_batches(read_table(spark, data_dir, "weekly_consumption"), f"{work}/staged")
-    upsert.merge_monthly_batches(
-        spark,
-        f"{work}/staged",
-        target=f"{work}/state",
-        quarantine=f"{work}/quarantine",
-        ledger=f"{work}/ledger",
+    upsert.stage_batches(
+        read_table(spark, data_dir, "weekly_consumption"), f"{work}/staged", f"{work}/quarantine"
     )
+    upsert.merge_monthly_batches(spark, f"{work}/staged", target=f"{work}/state")
     return upsert.read_target(spark, f"{work}/state")

@@ -1,18 +1,19 @@
 """Restartable merge of monthly publication batches into a current-state table.
 
 Batches are the UTC calendar months of ``date_publication``, applied oldest
-first. Applying a batch writes its latest row per key to the target's keyed
-log (``<target>/batch=<yyyy-MM>``), its rows with an unknown segment to the
-quarantine, and then records the batch in a ledger. After a stop the job
-reads the ledger and resumes with the first unapplied batch; applying a
-batch again replaces its own log folder, so it changes nothing. Reading the
+first. The input is staged once by month, with rows of unknown segment sent
+to a quarantine table. Applying a batch writes its latest row per key to the
+target's keyed log (``<target>/batch=<yyyy-MM>``); a batch folder appears
+only when its write commits, so the committed folders are the ledger of
+applied batches. After a stop the job resumes with the first unapplied
+batch; applying a batch again replaces its own log folder, so it changes
+nothing. Reading the
 target resolves the log per key by the latest publication, which is the
 merge rule "replace only when later".
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,13 +43,24 @@ def with_batch_month(df: DataFrame) -> DataFrame:
     )
 
 
-def stage_batches(source: DataFrame, staged: str) -> None:
-    """Write the input once, partitioned by publication month.
+def stage_batches(source: DataFrame, staged: str, quarantine: str) -> None:
+    """Write the input once, partitioned by publication month; quarantine unknown segments.
 
-    Each batch then reads only its own partition (partition pruning), and
-    the staged table cuts the lineage to the raw input.
+    Rows whose segment matches none of the three go to ``quarantine`` with
+    their publication month; the others are staged so that each batch then
+    reads only its own partition (partition pruning). The staged table
+    also cuts the lineage to the raw input.
     """
-    with_batch_month(source).write.mode("overwrite").partitionBy("batch_month").parquet(staged)
+    rows = with_batch_month(source).withColumn("segment", canonical_segment(F.col("segment_client")))
+    # Rebalance by month: AQE merges small months and splits large ones, so
+    # each month is written as a few files of sensible size.
+    rows = rows.hint("rebalance", "batch_month")
+    rows.where(F.col("segment").isNull()).drop("segment").write.mode("overwrite").partitionBy(
+        "batch_month"
+    ).parquet(quarantine)
+    rows.where(F.col("segment").isNotNull()).write.mode("overwrite").partitionBy(
+        "batch_month"
+    ).parquet(staged)
 
 
 def batch_months(spark: SparkSession, staged: str) -> list[str]:
@@ -57,20 +69,21 @@ def batch_months(spark: SparkSession, staged: str) -> list[str]:
     return [str(r.batch_month) for r in months.collect() if r.batch_month is not None]
 
 
-def applied_batches(spark: SparkSession, ledger: str) -> set[str]:
-    try:
-        return {r.batch_month for r in spark.read.parquet(ledger).select("batch_month").collect()}
-    except AnalysisException:
+def applied_batches(spark: SparkSession, target: str) -> set[str]:
+    """Months whose batch is committed in the target's log.
+
+    A batch folder becomes visible only when its write job commits, so the
+    committed folders are the ledger of applied batches.
+    """
+    log = keyed_log.read_log(spark, target)
+    if log is None:
         return set()
+    return {str(r[0]) for r in log.select(keyed_log.BATCH_COLUMN).distinct().collect()}
 
 
-def apply_batch(batch: DataFrame, *, target: str, quarantine: str, month: str) -> None:
-    """Merge one batch: latest row per key to the log, unknown segments to quarantine."""
-    rows = batch.withColumn("segment", canonical_segment(F.col("segment_client")))
-    known = rows.where(F.col("segment").isNotNull())
-    keyed_log.write_batch(latest_per_key(known), target, month)
-    unknown = rows.where(F.col("segment").isNull()).drop("segment", "batch_month")
-    keyed_log.write_batch(unknown, quarantine, month)
+def apply_batch(batch: DataFrame, *, target: str, month: str) -> None:
+    """Merge one staged batch: its latest row per key goes to the target's log."""
+    keyed_log.write_batch(latest_per_key(batch), target, month)
 
 
 def merge_monthly_batches(
@@ -78,8 +91,6 @@ def merge_monthly_batches(
     staged: str,
     *,
     target: str,
-    quarantine: str,
-    ledger: str,
     stop_after: int | None = None,
 ) -> list[str]:
     """Apply every unapplied monthly batch in order; return the months applied now.
@@ -88,7 +99,7 @@ def merge_monthly_batches(
     stops after that many batches, as an interrupted run would; calling
     again resumes with the next unapplied month.
     """
-    done = applied_batches(spark, ledger)
+    done = applied_batches(spark, target)
     table = spark.read.parquet(staged)
     applied: list[str] = []
     for month in batch_months(spark, staged):
@@ -97,9 +108,7 @@ def merge_monthly_batches(
         if stop_after is not None and len(applied) >= stop_after:
             break
         batch = table.where(F.col("batch_month") == month)
-        apply_batch(batch, target=target, quarantine=quarantine, month=month)
-        marker = spark.createDataFrame([(month,)], "batch_month string")
-        marker.write.mode("overwrite").parquet(f"{ledger}/applied={month}")
+        apply_batch(batch, target=target, month=month)
         applied.append(month)
     return applied
 

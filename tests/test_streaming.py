@@ -177,15 +177,15 @@ def test_stream_upsert_equals_current_state(spark):
 def test_monthly_upsert_resumes_and_replays(spark):
     source = spark.createDataFrame(CONSO, CONSO_SCHEMA)
     out = tempfile.mkdtemp(prefix="gridweek-out-")
-    upsert.stage_batches(source, f"{out}/staged")
-    args = dict(target=f"{out}/state", quarantine=f"{out}/q", ledger=f"{out}/ledger")
+    upsert.stage_batches(source, f"{out}/staged", f"{out}/q")
+    args = dict(target=f"{out}/state")
     first = upsert.merge_monthly_batches(spark, f"{out}/staged", stop_after=1, **args)
     assert first == ["2023-01"]
     rest = upsert.merge_monthly_batches(spark, f"{out}/staged", **args)
     assert rest == ["2023-02", "2023-03"]
     assert upsert.merge_monthly_batches(spark, f"{out}/staged", **args) == []
     batch = spark.read.parquet(f"{out}/staged").where(F.col("batch_month") == "2023-01")
-    upsert.apply_batch(batch, target=f"{out}/state", quarantine=f"{out}/q", month="2023-01")
+    upsert.apply_batch(batch, target=f"{out}/state", month="2023-01")
     got = upsert.read_target(spark, f"{out}/state")
     expected = latest_revision(source).drop("n_versions")
     assert_same_rows(to_pandas(got), to_pandas(expected))
