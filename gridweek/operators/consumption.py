@@ -439,3 +439,50 @@ def classify_consumption(df: DataFrame, zones: DataFrame) -> DataFrame:
         .when(F.col(ACTUAL).isNull() | F.col(NORMAL).isNull(), "missing_measure")
     )
     return rows.withColumn("reason", reason).drop("_known_zone")
+
+
+def regional_savings_yearly(current: DataFrame, zones: DataFrame, regions: DataFrame) -> DataFrame:
+    """Yearly savings per region and segment from current zone rows.
+
+    Rows with both measures count; year is the ISO week-based year of
+    ``date_debut``. ``savings_rate`` = 1 - actual / normal (null when
+    normal is 0); ``n_rows`` counts the zone-weeks summed.
+    """
+    both = current.where(F.col("conso_tr").isNotNull() & F.col("conso_tn").isNotNull())
+    rows = with_zone_region(both, zones, regions).withColumn("year", iso_year("date_debut"))
+    agg = rows.groupBy("region", "segment", "year").agg(
+        F.sum("conso_tr").alias("actual"),
+        F.sum("conso_tn").alias("normal"),
+        F.count(F.lit(1)).alias("n_rows"),
+    )
+    rate = F.when(F.col("normal") != 0, 1 - F.col("actual") / F.col("normal"))
+    return agg.select(
+        "region", "segment", "year", "actual", "normal", rate.alias("savings_rate"), "n_rows"
+    )
+
+
+def revision_drift(df: DataFrame) -> DataFrame:
+    """How far revisions move actual consumption, per zone and segment.
+
+    For each zone, segment and week published more than once, the relative
+    change of ``conso_tr`` from the first to the latest publication (both
+    non-null, first non-zero). Per zone and segment: the number of revised
+    weeks, their mean relative change and the largest absolute one.
+    """
+    pubs = publications(df)
+    per_key = pubs.groupBy("zone_id", "segment", "date_debut").agg(
+        F.min_by(F.col("row.conso_tr"), F.col("date_publication")).alias("first_tr"),
+        F.max_by(F.col("row.conso_tr"), F.col("date_publication")).alias("latest_tr"),
+        F.count(F.lit(1)).alias("n_versions"),
+    )
+    revised = per_key.where(
+        (F.col("n_versions") > 1)
+        & F.col("first_tr").isNotNull()
+        & F.col("latest_tr").isNotNull()
+        & (F.col("first_tr") != 0)
+    ).withColumn("change", F.col("latest_tr") / F.col("first_tr") - 1)
+    return revised.groupBy("zone_id", "segment").agg(
+        F.count(F.lit(1)).alias("n_revised_weeks"),
+        F.avg("change").alias("mean_change"),
+        F.max(F.abs(F.col("change"))).alias("max_abs_change"),
+    )

@@ -194,3 +194,17 @@ def consumption_validate_quarantine(
         "segment",
         "reason",
     )
+
+
+def regional_savings_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly actual, normal and savings rate per region and segment."""
+    return C.regional_savings_yearly(
+        current(spark, data_dir),
+        read_table(spark, data_dir, "delivery_zones"),
+        read_table(spark, data_dir, "geo_regions"),
+    )
+
+
+def zone_revision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relative change of actual consumption between first and latest publication."""
+    return C.revision_drift(weekly(spark, data_dir))
