@@ -67,15 +67,44 @@ def preview(df: DataFrame, n: int) -> DataFrame:
     return df.limit(n)
 
 
-def row_count(df: DataFrame) -> Column:
-    """Aggregate expression counting the rows of a table (0 when empty)."""
-    return F.count(F.lit(1))
+def row_count(df: DataFrame, target: str | None = None) -> DataFrame:
+    """One-row table with the row count of ``df`` (0 when empty).
 
+    With ``target`` the row also names what was counted: ``(target, rows)``.
+    """
+    counted = df.agg(F.count(F.lit(1)).alias("rows"))
+    return counted if target is None else counted.select(F.lit(target).alias("target"), "rows")
+
+
+def compare_counts(
+    sql_result: DataFrame,
+    api_result: DataFrame,
+    segments: Sequence[str],
+    key: str = "segment",
+) -> DataFrame:
+    """Row counts of two forms of one query side by side, per requested key.
 
-def count_rows(df: DataFrame, target: str) -> DataFrame:
-    """One-row table ``(target, rows)`` with the row count of ``df``."""
-    return df.agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(target).alias("target"), F.col("rows")
+    Both results are tagged and stacked, counted in one aggregation and
+    left-joined to the requested keys, so a key without rows shows 0 and 0;
+    ``same`` is false when the counts differ.
+    """
+    stacked = sql_result.select(F.col(key).alias("_k"), F.lit("sql").alias("_form")).unionByName(
+        api_result.select(F.col(key).alias("_k"), F.lit("api").alias("_form"))
+    )
+    counts = stacked.groupBy("_k").agg(
+        F.count_if(F.col("_form") == "sql").alias("sql_rows"),
+        F.count_if(F.col("_form") == "api").alias("api_rows"),
+    )
+    spark = sql_result.sparkSession
+    requested = spark.createDataFrame([(s,) for s in segments], "_k string")
+    joined = requested.join(counts, "_k", "left")
+    sql_n = F.coalesce(F.col("sql_rows"), F.lit(0)).cast("bigint")
+    api_n = F.coalesce(F.col("api_rows"), F.lit(0)).cast("bigint")
+    return joined.select(
+        F.col("_k").alias(key),
+        sql_n.alias("sql_rows"),
+        api_n.alias("api_rows"),
+        (sql_n == api_n).alias("same"),
     )
 
 

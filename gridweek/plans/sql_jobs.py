@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridweek.functions.labels import SEGMENTS
 from gridweek.operators import consumption as C
-from gridweek.operators.relational import publish
+from gridweek.operators.relational import compare_counts, publish
 from gridweek.plans import catalog as K
 from gridweek.sources.tables import read_table
 
@@ -116,25 +116,11 @@ def sql_api_parity(
     disagree.
     """
     base = publish_consumption(spark, data_dir)
-    stacked = C.below_normal_rows(base, list(segments)).select(
-        F.col("segment").alias("req"), F.lit("api").alias("form")
-    )
+    api_rows = C.below_normal_rows(base, list(segments))
+    sql_rows = None
     for seg in segments:
-        sql_rows = K.below_normal_weeks_sql(spark, K.CONSUMPTION_VIEW, seg).select(
-            F.lit(seg).alias("req"), F.lit("sql").alias("form")
+        part = K.below_normal_weeks_sql(spark, K.CONSUMPTION_VIEW, seg).select(
+            F.lit(seg).alias("segment")
         )
-        stacked = stacked.unionByName(sql_rows)
-    counts = stacked.groupBy("req").agg(
-        F.count_if(F.col("form") == "sql").alias("sql_rows"),
-        F.count_if(F.col("form") == "api").alias("api_rows"),
-    )
-    requested = spark.createDataFrame([(s,) for s in segments], "req string")
-    joined = requested.join(counts, "req", "left")
-    sql_n = F.coalesce(F.col("sql_rows"), F.lit(0)).cast("bigint")
-    api_n = F.coalesce(F.col("api_rows"), F.lit(0)).cast("bigint")
-    return joined.select(
-        F.col("req").alias("segment"),
-        sql_n.alias("sql_rows"),
-        api_n.alias("api_rows"),
-        (sql_n == api_n).alias("same"),
-    )
+        sql_rows = part if sql_rows is None else sql_rows.unionByName(part)
+    return compare_counts(sql_rows, api_rows, segments)

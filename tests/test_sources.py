@@ -105,3 +105,17 @@ def test_publish_replaces_and_releases(spark):
     assert not a.storageLevel.useMemory
     publish(b, "gridweek_view_test")
     assert spark.table("gridweek_view_test").count() == 5
+
+
+def test_compare_counts_reports_disagreement(spark):
+    from gridweek.operators.relational import compare_counts, row_count
+
+    sql_rows = spark.createDataFrame([("x",), ("x",), ("y",)], "segment string")
+    api_rows = spark.createDataFrame([("x",), ("y",), ("y",)], "segment string")
+    got = {
+        r.segment: (r.sql_rows, r.api_rows, r.same)
+        for r in compare_counts(sql_rows, api_rows, ["x", "y", "z"]).collect()
+    }
+    assert got == {"x": (2, 1, False), "y": (1, 2, False), "z": (0, 0, True)}
+    assert row_count(sql_rows.limit(0)).first().rows == 0
+    assert row_count(sql_rows, "t").first() == ("t", 3)
