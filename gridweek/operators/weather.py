@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from gridweek.functions.labels import match_key
 from gridweek.functions.timestamps import (
-    MICROS_PER_DAY,
     hours_between,
     iso_week,
     iso_year,
@@ -438,7 +437,6 @@ def classify_observations(obs: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "MICROS_PER_DAY",
     "approx_distinct_stations",
     "approx_temperature_quantiles",
     "asof_week_end",

@@ -173,19 +173,19 @@ def consumption_validate_quarantine(
 ) -> DataFrame:
     """Validate raw consumption rows and route them to clean and quarantine tables.
 
-    The classified rows are written once, partitioned by
-    status, so ``<out_dir>/status=clean`` holds valid rows with their
-    canonical segment and ``<out_dir>/status=quarantine`` the others with
-    their reason; the result is then read back from those tables.
+    The classified rows are written once, partitioned by status, below
+    ``out_dir`` (a new folder under the checkpoint folder by default):
+    ``status=clean`` holds valid rows with their canonical segment,
+    ``status=quarantine`` the others with their reason. The result is read
+    back from those tables.
     """
     classified = C.classify_consumption(
         weekly(spark, data_dir), read_table(spark, data_dir, "delivery_zones")
     )
     out_dir = out_dir or new_work_dir(spark, "consumption_validation")
-    if out_dir:
-        status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-        classified.withColumn("status", status).write.partitionBy("status").parquet(out_dir)
-        classified = spark.read.parquet(out_dir).drop("status")
+    status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    classified.withColumn("status", status).write.partitionBy("status").parquet(out_dir)
+    classified = spark.read.parquet(out_dir).drop("status")
     return classified.select(
         "zone_id",
         F.col("segment_client").alias("segment_text"),

@@ -137,16 +137,16 @@ def weather_validate_quarantine(
 ) -> DataFrame:
     """Validate raw observations and route them to clean and quarantine tables.
 
-    The classified rows are written once, partitioned by
-    status (``clean`` rows carry ``obs_time``, ``quarantine`` rows their
-    reason), and the result is read back from those tables.
+    The classified rows are written once, partitioned by status, below
+    ``out_dir`` (a new folder under the checkpoint folder by default):
+    ``status=clean`` holds valid rows with ``obs_time``, ``status=quarantine``
+    the others with their reason. The result is read back from those tables.
     """
     classified = W.classify_observations(observations(spark, data_dir), stations(spark, data_dir))
     out_dir = out_dir or new_work_dir(spark, "weather_validation")
-    if out_dir:
-        status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-        classified.withColumn("status", status).write.partitionBy("status").parquet(out_dir)
-        classified = spark.read.parquet(out_dir).drop("status")
+    status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    classified.withColumn("status", status).write.partitionBy("status").parquet(out_dir)
+    classified = spark.read.parquet(out_dir).drop("status")
     return classified.select(
         F.col("id_omm_station").alias("station_id"),
         F.col("date_obs").alias("date_text"),
