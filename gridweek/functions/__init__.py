@@ -18,6 +18,7 @@ from gridweek.functions.timestamps import (
     local_date,
     parse_timestamp,
     utc_date,
+    week_key,
     week_monday,
     week_year,
 )
@@ -38,6 +39,7 @@ __all__ = [
     "slug_text",
     "strip_accents",
     "utc_date",
+    "week_key",
     "week_monday",
     "week_year",
 ]

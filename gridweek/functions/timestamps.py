@@ -82,6 +82,11 @@ def iso_year(day: Column | str) -> Column:
     return F.extract(F.lit("YEAROFWEEK"), _as_col(day))
 
 
+def week_year_of(day: Column | str, mode: str = "calendar") -> Column:
+    """Alias of :func:`week_year`, for use where ``week_year`` names a parameter."""
+    return week_year(day, mode)
+
+
 def week_year(day: Column | str, mode: str = "calendar") -> Column:
     """Year paired with the ISO week: the calendar year or the ISO week-based year.
 
@@ -96,6 +101,20 @@ def week_year(day: Column | str, mode: str = "calendar") -> Column:
     raise ValueError(f"week_year mode must be one of {WEEK_YEAR_MODES}, got {mode!r}")
 
 
+def week_key(ts: Column | str, *, week_year: str = "calendar", time_zone: str = "UTC") -> Column:
+    """Week key of an instant: ``struct(annee, week)``.
+
+    ``week`` is the ISO week number of the instant's day in ``time_zone``;
+    ``annee`` the calendar year (default) or the ISO week-based year. Both
+    sides of a join must use the same mode.
+    """
+    if time_zone.upper() == "UTC":
+        day = utc_date(ts)
+    else:
+        day = local_date(ts, F.lit(time_zone))
+    return F.struct(week_year_of(day, week_year).alias("annee"), iso_week(day).alias("week"))
+
+
 def week_monday(day: Column | str) -> Column:
     """Monday that starts the ISO week of a date."""
     d = _as_col(day)
