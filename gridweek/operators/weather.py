@@ -183,6 +183,22 @@ def region_label_map(df: DataFrame, regions: DataFrame, text_col: str) -> DataFr
     )
 
 
+def latest_temperatures(obs: DataFrame) -> DataFrame:
+    """Temperature of the last received version of each station reading.
+
+    The same choice as :func:`latest_reading` (latest arrival, higher
+    temperature on a tie) with only numbers in the aggregation buffers, so
+    both steps are hash aggregations that combine map-side.
+    Columns: station_id, obs_time, temperature.
+    """
+    rows = with_obs_time(obs).where(F.col("obs_time").isNotNull())
+    arrivals = rows.groupBy(STATION, "obs_time", "received_at").agg(F.max(TEMPERATURE).alias("_t"))
+    latest = arrivals.groupBy(STATION, "obs_time").agg(
+        F.max_by("_t", "received_at").alias("temperature")
+    )
+    return latest.select(F.col(STATION).alias("station_id"), "obs_time", "temperature")
+
+
 def canonical_regions(
     df: DataFrame, regions: DataFrame, text_col: str, how: str = "inner"
 ) -> DataFrame:
@@ -212,18 +228,32 @@ def clean_readings(obs: DataFrame, regions: DataFrame) -> DataFrame:
 
     Keeps rows whose region text matches a region and whose time parses,
     then per station and observation time the row received last (higher
-    temperature on a tie). Columns: region, station, obs_time, temperature.
+    temperature on a tie, null lowest). Two hash aggregations do it: the
+    highest temperature per station, time and arrival, then the value at
+    the latest arrival (``max_by``). Both keep only numbers in their
+    buffers (the region travels as its code), so both combine map-side
+    without sorting, and copies of one reading collapse before any shuffle.
+    Columns: region, station_id, obs_time, temperature.
     """
+    codes = broadcast_if_bounded(
+        regions.select(F.col("nom_region").alias("_canonical"), "code_region")
+    )
     rows = with_obs_time(canonical_regions(obs, regions, REGION_TEXT)).where(
         F.col("obs_time").isNotNull()
     )
-    best = F.max(F.struct("received_at", TEMPERATURE, "_canonical")).alias("best")
-    agg = rows.groupBy(STATION, "obs_time").agg(best)
-    return agg.select(
-        F.col("best._canonical").alias("region"),
-        F.col(STATION).alias("station_id"),
-        "obs_time",
-        F.col(f"best.{TEMPERATURE}").alias("temperature"),
+    rows = rows.join(codes, "_canonical")
+    arrivals = rows.groupBy(STATION, "obs_time", "received_at").agg(
+        F.max(TEMPERATURE).alias("_t"), F.max("code_region").alias("_code")
+    )
+    latest = arrivals.groupBy(STATION, "obs_time").agg(
+        F.max_by("_t", "received_at").alias("temperature"),
+        F.max_by("_code", "received_at").alias("code_region"),
+    )
+    names = broadcast_if_bounded(
+        regions.select(F.col("nom_region").alias("region"), "code_region")
+    )
+    return latest.join(names, "code_region").select(
+        "region", F.col(STATION).alias("station_id"), "obs_time", "temperature"
     )
 
 
@@ -390,7 +420,7 @@ def asof_week_end(obs: DataFrame, stations: DataFrame) -> DataFrame:
     forward. Per station the window sees one row per week, not per reading;
     stations absent from the station table have no grid rows and drop out.
     """
-    readings = latest_reading(obs).where(F.col("temperature").isNotNull())
+    readings = latest_temperatures(obs).where(F.col("temperature").isNotNull())
     weekly = readings.select(
         "station_id",
         week_monday(utc_date(F.col("obs_time"))).alias("week_start"),
