@@ -464,24 +464,3 @@ def classify_observations(obs: DataFrame, stations: DataFrame) -> DataFrame:
         .when(F.col("_known_station").isNull(), "unknown_station")
     )
     return rows.withColumn("reason", reason).drop("_known_station")
-
-
-__all__ = [
-    "approx_distinct_stations",
-    "approx_temperature_quantiles",
-    "asof_week_end",
-    "classify_observations",
-    "clean_readings",
-    "coldest_weeks",
-    "daily_station_temperature",
-    "late_observations",
-    "latest_reading",
-    "station_week_completeness",
-    "stratified_sample",
-    "weekly_mean_temperature",
-    "weekly_mean_temperature_local",
-    "weekly_region_temperature_clean",
-    "weekly_temperature_stats",
-    "with_obs_time",
-    "with_week_key",
-]
