@@ -63,3 +63,13 @@ def test_batch_plans_stay_in_the_jvm(spark, folder, job):
 def test_ranking_limits_before_the_shuffle(spark, folder):
     text = consumption_jobs.zone_savings_ranking(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in text
+
+
+def test_named_query_report_limits_each_key_before_the_shuffle(spark, folder):
+    df = sql_jobs.segment_named_queries(spark, folder)
+    assert "WindowGroupLimit" in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_as_of_lookup_has_no_range_join(spark, folder):
+    text = plan(weather_jobs.asof_temperature_week_end(spark, folder))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
