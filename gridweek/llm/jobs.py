@@ -5,9 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridweek.llm import sharding, simhash
+from gridweek.llm import packing, quality_rules, sharding, simhash, token_files
+from gridweek.llm.tokens import tokenizer_file
+from gridweek.session import new_work_dir
 from gridweek.sources.tables import read_table
 
+TOKENIZER = "word_bpe_49k.json"
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text counts of every document and whether base check and learned rules keep it."""
+    documents = read_table(spark, data_dir, "documents")
+    rules = quality_rules.learned_from(documents, read_table(spark, data_dir, "labels"))
+    counts = [f"text_counts.{name}" for name in quality_rules.COUNTS]
+    return quality_rules.judged(documents.select("doc_id", "text"), rules).select(
+        "doc_id", *counts, "base_failed", "kept"
+    )
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 2048 tokens."""
+    documents = read_table(spark, data_dir, "documents")
+    pieces = packing.pack_documents(documents, tokenizer_file(TOKENIZER), end_id=1, length=2048)
+    return pieces.select(
+        "doc_id",
+        "start",
+        F.expr("octet_length(ids) div 4").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files and list what reading them back gives."""
+    path = new_work_dir(spark, "token-files")
+    documents = read_table(spark, data_dir, "documents")
+    token_files.write_token_files(documents, path, tokenizer_file(TOKENIZER), end_id=2)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
