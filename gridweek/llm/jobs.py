@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridweek.llm import packing, quality_rules, sharding, simhash, token_files
+from gridweek.llm import line_dedup, packing, quality_rules, sharding, simhash, token_files
 from gridweek.llm.tokens import tokenizer_file
 from gridweek.session import new_work_dir
 from gridweek.sources.tables import read_table
@@ -68,3 +68,14 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many lines it has, which repeat earlier ones, and of which documents."""
+    documents = read_table(spark, data_dir, "documents")
+    repeats = line_dedup.repeated_lines(documents).groupBy("doc_id").agg(
+        F.array_sort(F.collect_list("line_no")).alias("repeated_lines"),
+        F.array_sort(F.collect_set("earlier_doc_id")).alias("earlier_doc_ids"),
+    )
+    counted = documents.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
+    return counted.join(repeats, "doc_id", "left")
