@@ -43,9 +43,15 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_dir(spark, "token-files")
     documents = read_table(spark, data_dir, "documents")
     token_files.write_token_files(documents, path, tokenizer_file(TOKENIZER), end_id=2)
-    return token_files.read_token_files(spark, path).select(
-        "doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    found = token_files.read_token_files(spark, path).select(
+        "part",
+        "segment",
+        "within",
+        "doc_id",
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
+    return token_files.with_starts(found, path).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,10 +140,10 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every document of written token files: ``doc_id``, ``start``, ``ids``.
+    """Every document of written token files: ``part``, ``segment``, ``within``, ``doc_id``, ``ids``.
 
-    ``start`` is the number of ids of all documents before it, ``ids`` holds
-    little-endian unsigned 32-bit numbers.
+    ``within`` is the number of ids before the document in its segment, ``ids``
+    holds little-endian unsigned 32-bit numbers.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,13 +155,25 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 columns = [
                     pa.array([row["part"]] * len(ends), pa.int32()),
                     pa.array([row["segment"]] * len(ends), pa.int32()),
-                    pa.array(row["doc_ids"], pa.int64()),
                     pa.array(starts // ID_TYPE.itemsize, pa.int64()),
+                    pa.array(row["doc_ids"], pa.int64()),
                     pa.array([ids[a:b] for a, b in zip(starts, ends, strict=True)], pa.binary()),
                 ]
-                yield pa.record_batch(columns, ["part", "segment", "doc_id", "within", "ids"])
+                yield pa.record_batch(columns, ["part", "segment", "within", "doc_id", "ids"])
 
     segments = spark.read.schema(SEGMENTS).parquet(path)
+    return segments.select("part", "segment", "doc_ids", "lengths", "payload").mapInArrow(
+        decode, "part int, segment int, within long, doc_id long, ids binary"
+    )
+
+
+def with_starts(documents: DataFrame, path: str) -> DataFrame:
+    """Add ``start``, the number of ids before a document in all files, to rows read from ``path``.
+
+    Select the columns that are needed first, as the rows may be shuffled. The
+    starts follow from the segments' sizes; payloads aren't read for them.
+    """
+    segments = documents.sparkSession.read.schema(SEGMENTS).parquet(path).select("part", "segment", "n_ids")
     parts = segments.groupBy("part").agg(F.sum("n_ids").alias("total"))
     parts = parts.selectExpr("part", "sum(total) OVER (ORDER BY part) - total AS before_part")
     begins = segments.join(parts, "part").selectExpr(
@@ -169,10 +181,4 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         "segment",
         "before_part + sum(n_ids) OVER (PARTITION BY part ORDER BY segment) - n_ids AS begins",
     )
-    documents = segments.select("part", "segment", "doc_ids", "lengths", "payload").mapInArrow(
-        decode, "part int, segment int, doc_id long, within long, ids binary"
-    )
-    return documents.join(begins, ["part", "segment"]).select(
-        "doc_id", (F.col("begins") + F.col("within")).alias("start"), "ids"
-    )
-
+    return documents.join(begins, ["part", "segment"]).withColumn("start", F.expr("begins + within")).drop("begins")

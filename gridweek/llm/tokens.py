@@ -14,23 +14,49 @@ import numpy as np
 
 ID_TYPE = np.dtype("<u4")
 #: Words that a worker process remembers (about 200 bytes each) before it starts anew.
-WORD_LIMIT = 500_000
+WORD_LIMIT = 1_000_000
+#: ASCII marks that end many words. Apostrophes may belong to a contraction.
+MARKS = "!\"#$%&()*+,-./:;=?@[\\]^_`{|}~<>"
 
 
 class WordEncoder(dict):
-    """Maps a UTF-8 word to its ids as little-endian unsigned 32-bit numbers."""
+    """Maps a UTF-8 word to its ids as little-endian unsigned 32-bit numbers.
+
+    Words are many and mostly rare, so a new one is put together from known
+    parts where the tokenizer allows it: letters without regard to case, and the
+    marks behind them. Whether it does is tried out on examples first.
+    """
 
     def __init__(self, path: str):
         super().__init__()
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._specials = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._by_parts = all(
+            self._encode(a.upper() + b) == self._letters(a) + self._encode(b)
+            for a, b in [("word", ",!"), ("tokenizers", "***"), ("a", "-"), ("don", ".")]
+        )
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
 
+    def _letters(self, text: str) -> bytes:
+        """Ids of lower-case ASCII letters, which need no normalising or splitting."""
+        return np.array([t.id for t in self._tokenizer.model.tokenize(text)], ID_TYPE).tobytes()
+
+    def _new(self, text: str) -> bytes:
+        if not self._by_parts or any(s in text for s in self._specials):
+            return self._encode(text)
+        letters = text.rstrip(MARKS)
+        if letters != text and letters[-1:].isalpha():
+            return self[letters.encode()] + self[text[len(letters) :].encode()]
+        if text.isascii() and text.isalpha():
+            return self._letters(text) if text.islower() else self[text.lower().encode()]
+        return self._encode(text)
+
     def __missing__(self, word: bytes) -> bytes:
-        ids = self[word] = self._encode(word.decode())
+        ids = self[word] = self._new(word.decode())
         return ids
 
     def encode(self, text: bytes | None) -> bytes:

@@ -9,13 +9,13 @@ import pytest
 from tokenizers import Tokenizer
 
 from gridweek.llm.packing import LEAST_CUT, Windows, filled, pack_documents
-from gridweek.llm.token_files import decode_ids, encode_ids, read_token_files, write_token_files
+from gridweek.llm.token_files import decode_ids, encode_ids, read_token_files, with_starts, write_token_files
 from gridweek.llm.tokens import tokenizer_file, word_encoder
 from gridweek.session import new_work_dir
 
 FILE = tokenizer_file("word_bpe_49k.json")
 #: Made up for the test: scripts, marks and blanks that tokenizers treat in special ways.
-ODD = "It's  WE'll don't! É é ΑΣ Σ x y 東京123 <|endoftext|> a<|startoftext|>b \x1c'S' 'ſ İI ​ #$%& 😀!!"
+ODD = "It's  WE'll don't! É é ΑΣ Σ x y 東京123 <|endoftext|> a<|startoftext|>b \x1c'S' DON'T. x--- É!! …,, <> ab<|endoftext|>!! 'ſ İI ​ #$%& 😀!!"
 
 
 def whole(text, end):
@@ -58,7 +58,7 @@ def test_token_files_give_back_every_document(spark, documents):
     path = new_work_dir(spark, "token-files-test")
     write_token_files(frame, path, FILE, end_id=2)
     start = 0
-    found = {r["doc_id"]: r for r in read_token_files(spark, path).collect()}
+    found = {r["doc_id"]: r for r in with_starts(read_token_files(spark, path), path).collect()}
     assert len(found) == len(rows)
     for doc_id, text, _ in sorted(rows):
         ids = whole(text, 2)
