@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridweek.llm import line_dedup, packing, quality_rules, sharding, simhash, token_files
+from gridweek.llm import chat, licenses, line_dedup, mixing, packing, quality_rules, sharding, simhash, token_files
 from gridweek.llm.tokens import tokenizer_file
 from gridweek.session import new_work_dir
 from gridweek.sources.tables import read_table
@@ -85,3 +85,29 @@ def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     counted = documents.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
     return counted.join(repeats, "doc_id", "left")
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document go into a mix of all sources by weight."""
+    mix = mixing.mix_documents(read_table(spark, data_dir, "documents"))
+    return mix.groupBy("doc_id", "size", "source_size", "target").agg(F.sum("words").alias("taken"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    found = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.col("n_phrases").alias("n_base"),
+        "first_word",
+        "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation with its roles repaired, rendered as training text."""
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
