@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridweek.llm import chat, licenses, line_dedup, mixing, packing, quality_rules, sharding, simhash, token_files
+from gridweek.llm import (
+    chat,
+    licenses,
+    line_dedup,
+    mixing,
+    neighbours,
+    packing,
+    quality_rules,
+    sharding,
+    simhash,
+    token_files,
+)
 from gridweek.llm.tokens import tokenizer_file
 from gridweek.session import new_work_dir
 from gridweek.sources.tables import read_table
@@ -111,3 +122,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation with its roles repaired, rendered as training text."""
     return chat.format_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one."""
+    return neighbours.nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, count=5)
