@@ -1,15 +1,11 @@
 """Restartable merge of monthly publication batches into a current-state table.
 
 Batches are the UTC calendar months of ``date_publication``, applied oldest
-first. The input is staged once by month, with rows of unknown segment sent
-to a quarantine table. Applying a batch writes its latest row per key to the
-target's keyed log (``<target>/batch=<yyyy-MM>``); a batch folder appears
-only when its write commits, so the committed folders are the ledger of
-applied batches. After a stop the job resumes with the first unapplied
-batch; applying a batch again replaces its own log folder, so it changes
-nothing. Reading the
-target resolves the log per key by the latest publication, which is the
-merge rule "replace only when later".
+first. Applying one writes its latest row per key to the target's change log,
+which records a month only after its write has returned. After a stop the job
+resumes with the first month that isn't recorded; what an interrupted write left
+behind is never read. Reading the target resolves the log per key by the latest
+publication, which is the merge rule "replace only when later".
 """
 
 from __future__ import annotations
@@ -19,101 +15,53 @@ from pyspark.sql import functions as F
 
 from gridweek.functions.labels import canonical_segment
 from gridweek.functions.timestamps import utc_date
-from gridweek.operators.consumption import STATE_ORDER, latest_per_key
+from gridweek.operators.consumption import CURRENT_COLUMNS, STATE_ORDER, latest_per_key
 from gridweek.sources import keyed_log
 
-KEY = ["zone_id", "segment", "date_debut"]
-STATE_COLUMNS = [
-    "zone_id",
-    "segment",
-    "date_debut",
-    "date_fin",
-    "week",
-    "conso_tr",
-    "conso_tn",
-    "nb_points_soutirage",
-    "date_publication",
-]
-
-
-def with_batch_month(df: DataFrame) -> DataFrame:
-    """Add ``batch_month``: the UTC month (yyyy-MM) of the publication time."""
-    return df.withColumn(
-        "batch_month", F.date_format(utc_date(F.col("date_publication")), "yyyy-MM")
-    )
-
-
-def stage_batches(source: DataFrame, staged: str, quarantine: str) -> None:
-    """Write the input once, partitioned by publication month; quarantine unknown segments.
-
-    Rows whose segment matches none of the three go to ``quarantine`` with
-    their publication month; the others are staged so that each batch then
-    reads only its own partition (partition pruning). The staged table
-    also cuts the lineage to the raw input.
-    """
-    rows = with_batch_month(source).withColumn("segment", canonical_segment(F.col("segment_client")))
-    # Rebalance by month: AQE merges small months and splits large ones, so
-    # each month is written as a few files of sensible size.
-    rows = rows.hint("rebalance", "batch_month")
-    rows.where(F.col("segment").isNull()).drop("segment").write.mode("overwrite").partitionBy(
-        "batch_month"
-    ).parquet(quarantine)
-    rows.where(F.col("segment").isNotNull()).write.mode("overwrite").partitionBy(
-        "batch_month"
-    ).parquet(staged)
-
+KEY = ("zone_id", "segment", "date_debut")
 
-def batch_months(spark: SparkSession, staged: str) -> list[str]:
-    """Publication months of the staged input, oldest first (a short list)."""
-    months = spark.read.parquet(staged).select("batch_month").distinct().orderBy("batch_month")
-    return [str(r.batch_month) for r in months.collect() if r.batch_month is not None]
 
+def with_batch_month(source: DataFrame) -> DataFrame:
+    """Add ``batch_month``, the UTC month (yyyy-MM) of publication, and the canonical ``segment``."""
+    month = F.date_format(utc_date(F.col("date_publication")), "yyyy-MM")
+    return source.withColumn("batch_month", month).withColumn("segment", canonical_segment(F.col("segment_client")))
 
-def applied_batches(spark: SparkSession, target: str) -> set[str]:
-    """Months whose batch is committed in the target's log.
 
-    A batch folder becomes visible only when its write job commits, so the
-    committed folders are the ledger of applied batches.
-    """
-    log = keyed_log.read_log(spark, target)
-    if log is None:
-        return set()
-    return {str(r[0]) for r in log.select(keyed_log.BATCH_COLUMN).distinct().collect()}
+def batch_months(rows: DataFrame) -> list[tuple[str, int]]:
+    """Publication months, oldest first, each with its number of rows of unknown segment."""
+    unknown = F.count_if(F.col("segment").isNull()).alias("unknown")
+    months = rows.where(F.col("batch_month").isNotNull()).groupBy("batch_month").agg(unknown)
+    return [(r["batch_month"], r["unknown"]) for r in months.orderBy("batch_month").collect()]
 
 
-def apply_batch(batch: DataFrame, *, target: str, month: str) -> None:
-    """Merge one staged batch: its latest row per key goes to the target's log."""
-    keyed_log.write_batch(latest_per_key(batch), target, month)
+def month_rows(rows: DataFrame, month: str) -> DataFrame:
+    """Rows of one month; the time range lets the scan skip files of other months."""
+    start = F.lit(f"{month}-01T00:00:00Z").cast("timestamp")
+    near = F.col("date_publication").between(start, start + F.expr("INTERVAL 32 DAYS"))
+    return rows.where(near & (F.col("batch_month") == month))
 
 
 def merge_monthly_batches(
-    spark: SparkSession,
-    staged: str,
-    *,
-    target: str,
-    stop_after: int | None = None,
+    source: DataFrame, *, target: str, quarantine: str, stop_after: int | None = None
 ) -> list[str]:
-    """Apply every unapplied monthly batch in order; return the months applied now.
+    """Apply every unrecorded month of ``source`` in order; return the months applied now.
 
-    ``staged`` is the input written by :func:`stage_batches`. ``stop_after``
-    stops after that many batches, as an interrupted run would; calling
-    again resumes with the next unapplied month.
+    A recorded month isn't read again, so merge months once they are complete.
+    Rows whose segment is unknown go to ``quarantine``. ``stop_after`` stops
+    after that many months; calling again resumes with the next one.
     """
-    done = applied_batches(spark, target)
-    table = spark.read.parquet(staged)
-    applied: list[str] = []
-    for month in batch_months(spark, staged):
-        if month in done:
-            continue
-        if stop_after is not None and len(applied) >= stop_after:
-            break
-        batch = table.where(F.col("batch_month") == month)
-        apply_batch(batch, target=target, month=month)
-        applied.append(month)
-    return applied
+    spark, rows = source.sparkSession, with_batch_month(source)
+    done = keyed_log.recorded_batches(spark, target)
+    todo = [(month, unknown) for month, unknown in batch_months(rows) if month not in done]
+    for month, unknown in todo[:stop_after]:
+        batch = month_rows(rows, month)
+        if unknown:
+            keyed_log.write_batch(batch.where(F.col("segment").isNull()).drop("segment"), quarantine, month)
+        keyed_log.write_batch(latest_per_key(batch.where(F.col("segment").isNotNull())), target, month)
+    keyed_log.fold(spark, target, lambda log: keyed_log.resolve(log, KEY, STATE_ORDER))
+    return [month for month, _ in todo[:stop_after]]
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
     """Current state: per key the row with the latest publication."""
-    current = keyed_log.read_current(spark, target, KEY, list(STATE_ORDER))
-    return current.select(*STATE_COLUMNS)
+    return keyed_log.read_current(spark, target, KEY, STATE_ORDER).select(*CURRENT_COLUMNS)

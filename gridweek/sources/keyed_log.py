@@ -1,60 +1,85 @@
-"""Keyed change log: an upsert target built from plain Parquet writes.
-
-Without a table format (Delta, Iceberg) on the classpath, an upsert target
-is kept as a log of per-batch Parquet folders, ``<path>/batch=<id>``. Each
-batch writes only its own changes, and writing batch ``id`` again replaces
-exactly that folder, so replaying a batch after a failure changes nothing.
-The current table is the log resolved per key: the row with the greatest
-ordering value wins. Resolution is one aggregation with partial
-aggregation, so it scales with the log, not with the number of batches.
+"""Change log: an upsert target built from plain Parquet writes.
+
+Without a table format (Delta, Iceberg) on the classpath, a target is kept as a
+log of batches. A batch is written to a folder of its own and then recorded in
+a ledger; only recorded folders are ever read. A write that was cut off thus
+leaves nothing but an unread folder, and a batch that is already recorded isn't
+written again. Nothing is deleted or overwritten.
+
+``fold`` replaces many batches by one. The folders it replaces are no longer
+read and can be removed by whoever looks after the storage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BATCH_COLUMN = "batch"
+LEDGER_SCHEMA = "batch string, folder string, folds array<string>"
+#: Batches that a log may have before it is folded.
+FOLD_AT = 16
+
+
+def _ledger(spark: SparkSession, path: str) -> list:
+    try:
+        return spark.read.schema(LEDGER_SCHEMA).parquet(f"{path.rstrip('/')}/ledger").collect()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+
+
+def _write(df: DataFrame, path: str, batch_id: str, folds: Sequence[str] = ()) -> None:
+    folder = f"data-{uuid.uuid4().hex[:16]}"
+    df.write.parquet(f"{path.rstrip('/')}/{folder}")
+    record = df.sparkSession.createDataFrame([(batch_id, folder, list(folds))], LEDGER_SCHEMA)
+    record.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/ledger")
 
 
-def batch_path(path: str, batch_id: int | str) -> str:
-    return f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+def recorded_batches(spark: SparkSession, path: str) -> set[str]:
+    """Ids of all batches that were written completely, folded ones included."""
+    return {row["batch"] for row in _ledger(spark, path)}
+
+
+def current_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders that make up the log now."""
+    ledger = _ledger(spark, path)
+    folded = {folder for row in ledger for folder in row["folds"]}
+    return sorted(row["folder"] for row in ledger if row["folder"] not in folded)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int | str) -> None:
-    """Write one batch of changes; writing the same batch again replaces it."""
-    df.write.mode("overwrite").parquet(batch_path(path, batch_id))
+    """Write one batch of changes, unless it is recorded already."""
+    if str(batch_id) not in recorded_batches(df.sparkSession, path):
+        _write(df, path, str(batch_id))
 
 
-def read_log(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """All changes of the log with their ``batch`` column, or None if empty."""
-    reader = spark.read
-    try:
-        return reader.parquet(path)
-    except AnalysisException:
-        if schema is None:
-            return None
-        return spark.createDataFrame([], schema)
+def read_log(spark: SparkSession, path: str) -> DataFrame | None:
+    """All changes of the log, or None if nothing is recorded."""
+    folders = current_folders(spark, path)
+    return spark.read.parquet(*(f"{path.rstrip('/')}/{folder}" for folder in folders)) if folders else None
 
 
-def resolve(log: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Current rows of a change log: per key the row greatest by ``order``.
+def fold(spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], at: int = FOLD_AT) -> None:
+    """Replace a log of ``at`` or more batches by a single one, made by ``merge``."""
+    folders = current_folders(spark, path)
+    if len(folders) >= at:
+        _write(merge(read_log(spark, path)), path, f"fold-{uuid.uuid4().hex[:16]}", folders)
+
 
-    Ties on ``order`` go to the later batch.
-    """
-    values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
-    ranking = F.struct(*[F.col(c) for c in order], F.col(BATCH_COLUMN))
-    best = F.max_by(F.struct(*[F.col(c) for c in values]), ranking).alias("_row")
-    agg = log.groupBy(*keys).agg(best)
-    return agg.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+def resolve(log: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Current rows of a change log: per key the row greatest by ``order``, then by all columns."""
+    values = [c for c in log.columns if c not in keys]
+    rest = [c for c in values if c not in order]
+    best = F.max(F.struct(*order, *rest)).alias("_row")
+    return log.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
-def read_current(
-    spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame | None:
-    """The current table of a keyed log (None when nothing was written yet)."""
+def read_current(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+    """The current table of a log (None when nothing was written yet)."""
     log = read_log(spark, path)
     return None if log is None else resolve(log, keys, order)

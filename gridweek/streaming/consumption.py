@@ -38,43 +38,47 @@ def below_normal_alerts(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    repeat_horizon: str = "7 days",
 ):
     """Alert once for every new publication whose actual is below normal.
 
-    Exact repeats are dropped with a deduplication whose state is bounded by
-    a watermark on the publication time (repeats arrive together in the
-    publication stream); the Parquet file sink commits each micro-batch
-    exactly once, so a restart never repeats or loses an alert. A revised
-    publication that is still below normal alerts again.
+    Exact repeats give one alert, however far apart they arrive: each
+    micro-batch is compared with the alerts already written for the same span of
+    publication times. A revised publication that is still below normal alerts
+    again. The log takes a batch only once, so a restart never repeats or loses
+    an alert.
     """
     rows = _canonical(read_stream(spark, source, max_files_per_trigger))
     raw_columns = [c for c in rows.columns if c != "segment"]
-    below = rows.where(
-        F.col("conso_lissee_tr_ref").isNotNull()
-        & F.col("conso_lissee_tn_ref").isNotNull()
-        & (F.col("conso_lissee_tr_ref") < F.col("conso_lissee_tn_ref"))
-    )
-    alerts = (
-        below.withWatermark("date_publication", repeat_horizon)
-        .dropDuplicates(raw_columns)
-        .select(
-            "zone_id",
-            "segment",
-            "date_debut",
-            "date_publication",
-            F.col("conso_lissee_tr_ref").alias("conso_tr"),
-            F.col("conso_lissee_tn_ref").alias("conso_tn"),
-        )
-    )
-    query = (
-        alerts.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("path", target)
+    below = rows.where(F.col("conso_lissee_tr_ref") < F.col("conso_lissee_tn_ref")).select(
+        "zone_id",
+        "segment",
+        "date_debut",
+        "date_publication",
+        F.col("conso_lissee_tr_ref").alias("conso_tr"),
+        F.col("conso_lissee_tn_ref").alias("conso_tn"),
+        # Tells rows apart that differ only in columns an alert doesn't have; null and values differ.
+        F.xxhash64(F.to_json(F.struct(*raw_columns))).alias("row_key"),
     )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        alerts = batch.distinct()
+        written = keyed_log.read_log(spark, target)
+        if written is not None:
+            first, last = batch.agg(F.min("date_publication"), F.max("date_publication")).first()
+            same_time = written.where(F.col("date_publication").between(F.lit(first), F.lit(last)))
+            key = ["zone_id", "segment", "date_debut", "date_publication", "row_key"]
+            alerts = alerts.join(same_time.select(*key), key, "left_anti")
+        keyed_log.write_batch(alerts, target, batch_id)
+
+    query = below.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return run(query, available_now)
 
 
+def read_alerts(spark: SparkSession, target: str) -> DataFrame:
+    """All alerts written by :func:`below_normal_alerts`."""
+    return keyed_log.read_log(spark, target).select(*ALERT_COLUMNS)
+
+
 def current_state_stream(
     spark: SparkSession,
     source: str,
@@ -87,8 +91,7 @@ def current_state_stream(
     """Maintain the current consumption table from the publication stream.
 
     Each micro-batch keeps the latest publication per zone, segment and week
-    and writes it to the target's keyed log (replace-by-batch, so replaying
-    a batch changes nothing). Reading the target keeps per key the row with
+    and writes it to the target's change log. Reading the target keeps per key the row with
     the latest publication, so an incoming row replaces the stored one only
     if it is later, whatever the batch boundaries.
     """
@@ -96,6 +99,7 @@ def current_state_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         keyed_log.write_batch(latest_per_key(batch), target, batch_id)
+        keyed_log.fold(spark, target, lambda log: keyed_log.resolve(log, KEY, STATE_ORDER))
 
     query = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return run(query, available_now)
@@ -103,5 +107,5 @@ def current_state_stream(
 
 def read_current_state(spark: SparkSession, target: str) -> DataFrame:
     """The current table maintained by :func:`current_state_stream`."""
-    current = keyed_log.read_current(spark, target, list(KEY), list(STATE_ORDER))
+    current = keyed_log.read_current(spark, target, KEY, STATE_ORDER)
     return current.select(*STATE_COLUMNS)

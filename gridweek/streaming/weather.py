@@ -1,50 +1,25 @@
 """Streaming jobs over the weather observation stream.
 
 Each job reads a folder (or a single file) of observation files as a file
-stream, keeps its progress in a checkpoint folder, and writes idempotently,
-so a stopped job resumes where it stopped and a replayed micro-batch
-changes nothing. ``trigger_available_now`` drains what is there and stops.
+stream, keeps its progress in a checkpoint folder, and writes every micro-batch
+to a change log that takes a batch only once. A stopped job thus resumes where
+it stopped, and neither the order of the files nor their split into batches
+changes a result. With ``available_now`` a job drains what is there and stops.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gridweek.functions.timestamps import iso_week, parse_timestamp, utc_date, week_monday
 from gridweek.sources import keyed_log
 from gridweek.streaming.sources import read_stream, run
 
-# The state function runs in Python workers; ship it by value so workers
-# need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 LATENESS_DAYS = 14
-
-WEEKLY_MEAN_SCHEMA = T.StructType(
-    [
-        T.StructField("region", T.StringType()),
-        T.StructField("annee", T.IntegerType()),
-        T.StructField("week", T.IntegerType()),
-        T.StructField("n_rows", T.LongType()),
-        T.StructField("temp_moy", T.DoubleType()),
-    ]
-)
-_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("n_rows", T.LongType()),
-        T.StructField("t_sum", T.DoubleType()),
-        T.StructField("t_count", T.LongType()),
-        T.StructField("deadline_ms", T.LongType()),
-    ]
-)
+WEEK = ("region", "annee", "week")
+SUMS = ("n_rows", "t_sum", "t_count")
+STATION_ORDER = ("obs_time", "received_at", "temperature")
 
 
 def with_obs_time(stream: DataFrame) -> DataFrame:
@@ -64,16 +39,13 @@ def ingest_observations(
     """Append every observation, with ``obs_time`` parsed, to a raw table.
 
     Rows whose time text does not parse also go to ``quarantine``. Both
-    tables are keyed logs written per micro-batch (replace-by-batch), so a
-    restart neither loses nor repeats rows.
+    tables are change logs, so a restart neither loses nor repeats rows.
     """
     rows = with_obs_time(read_stream(spark, source, max_files_per_trigger))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         keyed_log.write_batch(batch, target, batch_id)
         keyed_log.write_batch(batch.where(F.col("obs_time").isNull()), quarantine, batch_id)
-        batch.unpersist()
 
     query = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return run(query, available_now)
@@ -81,53 +53,25 @@ def ingest_observations(
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     """The raw table written by :func:`ingest_observations`."""
-    return spark.read.parquet(target).drop(keyed_log.BATCH_COLUMN)
+    return keyed_log.read_log(spark, target)
 
 
 def _weekly_keys(rows: DataFrame) -> DataFrame:
+    """Add the week's key and ``is_late``: it arrived over 14 days after the week's end."""
     day = utc_date(F.col("obs_time"))
-    monday = week_monday(day)
-    week_end = F.timestamp_seconds((F.unix_date(monday) + 7) * F.lit(86_400))
+    week_end = F.timestamp_seconds((F.unix_date(week_monday(day)) + 7) * F.lit(86_400))
     deadline = week_end + F.expr(f"INTERVAL {LATENESS_DAYS} DAYS")
     return rows.select(
         "*",
         F.col("region_name").alias("region"),
         F.year(day).alias("annee"),
         iso_week(day).alias("week"),
-        deadline.alias("deadline"),
+        (F.col("received_at") > deadline).alias("is_late"),
     )
 
 
-def _update_week(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Fold new counted rows of one (region, annee, week) into its state."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    n_rows, t_sum, t_count, deadline = state.get if state.exists else (0, 0.0, 0, 0)
-    for pdf in batches:
-        temps = pdf["temperature_c"]
-        n_rows += len(pdf)
-        t_sum += float(temps.sum(skipna=True))
-        t_count += int(temps.count())
-        deadline = max(deadline, int(pdf["deadline_ms"].max()))
-    region, annee, week = key
-    yield pd.DataFrame(
-        {
-            "region": [region],
-            "annee": [annee],
-            "week": [week],
-            "n_rows": [n_rows],
-            "temp_moy": [t_sum / t_count if t_count else None],
-        }
-    )
-    watermark = state.getCurrentWatermarkMs()
-    if deadline <= watermark:
-        state.remove()
-    else:
-        state.update((n_rows, t_sum, t_count, deadline))
-        state.setTimeoutTimestamp(deadline)
+def _summed(log: DataFrame) -> DataFrame:
+    return log.groupBy(*WEEK).agg(*(F.sum(c).alias(c) for c in SUMS))
 
 
 def weekly_mean_stream(
@@ -139,67 +83,36 @@ def weekly_mean_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    arrival_slack: str = "1 hour",
 ):
     """Streaming weekly mean per region text with a lateness limit.
 
     A row counts only if it arrives (``received_at``) at most 14 days after
-    the end of its ISO week (UTC); other rows go to ``late_target``. Per
-    (region, calendar year, ISO week) the state holds a count, a sum and a
-    deadline; the watermark on arrival time drops a week's state once its
-    deadline has passed, when no counted row can still arrive. Every
-    micro-batch writes the updated groups to a keyed log; the final table
-    is the latest update per group.
+    the end of its ISO week (UTC); other rows go to ``late_target``. Each
+    micro-batch adds one row of counts and sums per (region, calendar year, ISO
+    week) that it holds. When the log is folded, a week's rows become one, and a
+    week that is over costs no more than that row.
     """
-    rows = with_obs_time(read_stream(spark, source, max_files_per_trigger)).where(
-        F.col("obs_time").isNotNull()
-    )
-    keyed = _weekly_keys(rows)
-    late = keyed.where(F.col("received_at") > F.col("deadline")).drop(
-        "region", "annee", "week", "deadline"
-    )
-    counted = keyed.where(F.col("received_at") <= F.col("deadline")).select(
-        "region",
-        "annee",
-        "week",
-        "temperature_c",
-        "received_at",
-        (F.unix_micros("deadline") / 1000).cast("long").alias("deadline_ms"),
-    )
-    updates = (
-        counted.withWatermark("received_at", arrival_slack)
-        .groupBy("region", "annee", "week")
-        .applyInPandasWithState(
-            _update_week,
-            WEEKLY_MEAN_SCHEMA,
-            _STATE_SCHEMA,
-            "update",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
+    rows = with_obs_time(read_stream(spark, source, max_files_per_trigger))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        keyed_log.write_batch(batch, target, batch_id)
+        keyed = _weekly_keys(batch.where(F.col("obs_time").isNotNull()))
+        sums = keyed.where(~F.col("is_late")).groupBy(*WEEK).agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.sum("temperature_c").alias("t_sum"),
+            F.count("temperature_c").alias("t_count"),
+        )
+        keyed_log.write_batch(keyed.where("is_late").select(*batch.columns), late_target, batch_id)
+        keyed_log.write_batch(sums, target, batch_id)
+        keyed_log.fold(spark, target, _summed)
 
-    agg_query = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", f"{checkpoint}/weekly")
-    )
-    late_query = (
-        late.writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint}/late")
-        .option("path", late_target)
-    )
-    return run(agg_query, available_now), run(late_query, available_now)
+    query = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return run(query, available_now)
 
 
 def read_weekly_mean(spark: SparkSession, target: str) -> DataFrame:
-    """Final weekly means: the latest update of each group."""
-    current = keyed_log.read_current(spark, target, ["region", "annee", "week"], [])
-    if current is None:
-        return spark.createDataFrame([], WEEKLY_MEAN_SCHEMA)
-    return current.select("region", "annee", "week", "n_rows", "temp_moy")
+    """Weekly means of all rows that :func:`weekly_mean_stream` has counted."""
+    sums = _summed(keyed_log.read_log(spark, target))
+    return sums.select(*WEEK, "n_rows", F.when(F.col("t_count") > 0, F.col("t_sum") / F.col("t_count")).alias("temp_moy"))
 
 
 def latest_per_station_stream(
@@ -232,6 +145,7 @@ def latest_per_station_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         keyed_log.write_batch(batch, target, batch_id)
+        keyed_log.fold(spark, target, lambda log: keyed_log.resolve(log, ["station_id"], STATION_ORDER))
 
     query = (
         latest.writeStream.outputMode("update")
@@ -243,7 +157,5 @@ def latest_per_station_stream(
 
 def read_latest_per_station(spark: SparkSession, target: str) -> DataFrame:
     """Current table of :func:`latest_per_station_stream`."""
-    current = keyed_log.read_current(
-        spark, target, ["station_id"], ["obs_time", "received_at", "temperature"]
-    )
+    current = keyed_log.read_current(spark, target, ["station_id"], STATION_ORDER)
     return current.select("station_id", "obs_time", "temperature", "region", "received_at")

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridweek.operators.consumption import latest_revision
-from gridweek.plans import upsert
+from gridweek.plans import stream_jobs, upsert
+from gridweek.sources import keyed_log
 from gridweek.streaming import consumption as SC
 from gridweek.streaming import weather as SW
 from tests.conftest import assert_same_rows, to_pandas
@@ -93,7 +94,7 @@ def test_ingest_survives_restarts(spark):
     assert got.count() == sum(len(b) for b in OBS_BATCHES)
     expected = all_obs(spark)
     assert_same_rows(to_pandas(got.drop("obs_time")), to_pandas(expected))
-    assert spark.read.parquet(f"{out}/q").count() == 1
+    assert keyed_log.read_log(spark, f"{out}/q").count() == 1
 
 
 def _weekly(spark, folder, per_trigger):
@@ -102,7 +103,7 @@ def _weekly(spark, folder, per_trigger):
         spark, folder, target=f"{out}/w", late_target=f"{out}/late", checkpoint=f"{out}/ck",
         max_files_per_trigger=per_trigger,
     )
-    return SW.read_weekly_mean(spark, f"{out}/w"), spark.read.parquet(f"{out}/late")
+    return SW.read_weekly_mean(spark, f"{out}/w"), keyed_log.read_log(spark, f"{out}/late")
 
 
 def test_weekly_mean_stream_sets_late_rows_aside(spark):
@@ -159,7 +160,7 @@ def test_below_normal_alerts_exactly_once(spark):
     add_file(spark, root, folder, CONSO[3:], CONSO_SCHEMA, 1)
     SC.below_normal_alerts(spark, folder, **args)
     SC.below_normal_alerts(spark, folder, **args)
-    got = sorted((r.zone_id, r.date_debut.day, r.conso_tr) for r in spark.read.parquet(f"{out}/alerts").collect())
+    got = sorted((r.zone_id, r.date_debut.day, r.conso_tr) for r in SC.read_alerts(spark, f"{out}/alerts").collect())
     assert got == [(10, 2, 90.0), (11, 2, 10.0), (11, 9, 11.0)]
 
 
@@ -174,19 +175,69 @@ def test_stream_upsert_equals_current_state(spark):
     assert_same_rows(to_pandas(got), to_pandas(expected))
 
 
-def test_monthly_upsert_resumes_and_replays(spark):
+def test_monthly_upsert_resumes_after_an_interrupted_write(spark):
     source = spark.createDataFrame(CONSO, CONSO_SCHEMA)
     out = tempfile.mkdtemp(prefix="gridweek-out-")
-    upsert.stage_batches(source, f"{out}/staged", f"{out}/q")
-    args = dict(target=f"{out}/state")
-    first = upsert.merge_monthly_batches(spark, f"{out}/staged", stop_after=1, **args)
-    assert first == ["2023-01"]
-    rest = upsert.merge_monthly_batches(spark, f"{out}/staged", **args)
-    assert rest == ["2023-02", "2023-03"]
-    assert upsert.merge_monthly_batches(spark, f"{out}/staged", **args) == []
-    batch = spark.read.parquet(f"{out}/staged").where(F.col("batch_month") == "2023-01")
-    upsert.apply_batch(batch, target=f"{out}/state", month="2023-01")
+    args = dict(target=f"{out}/state", quarantine=f"{out}/q")
+    assert upsert.merge_monthly_batches(source, stop_after=1, **args) == ["2023-01"]
+    # Part of the second month was written when the run stopped.
+    upsert.month_rows(upsert.with_batch_month(source), "2023-02").limit(0).write.parquet(f"{out}/state/data-cut-off")
+    assert upsert.merge_monthly_batches(source, **args) == ["2023-02", "2023-03"]
+    assert upsert.merge_monthly_batches(source, **args) == []
     got = upsert.read_target(spark, f"{out}/state")
     expected = latest_revision(source).drop("n_versions")
     assert_same_rows(to_pandas(got), to_pandas(expected))
-    assert spark.read.parquet(f"{out}/q").count() == 1
+    assert keyed_log.read_log(spark, f"{out}/q").count() == 1
+
+
+def test_log_takes_a_batch_once_and_shrinks_when_folded(spark):
+    out = tempfile.mkdtemp(prefix="gridweek-out-")
+    for i in range(5):
+        for _ in range(2):
+            keyed_log.write_batch(spark.createDataFrame([(1, i), (i, 0)], "k long, v long"), out, i)
+    before = keyed_log.read_current(spark, out, ["k"], ["v"]).collect()
+    assert len(keyed_log.current_folders(spark, out)) == 5
+    keyed_log.fold(spark, out, lambda log: keyed_log.resolve(log, ["k"], ["v"]), at=5)
+    assert len(keyed_log.current_folders(spark, out)) == 1
+    keyed_log.write_batch(spark.createDataFrame([(1, 99)], "k long, v long"), out, 3)
+    assert sorted(keyed_log.read_current(spark, out, ["k"], ["v"]).collect()) == sorted(before)
+
+
+@pytest.mark.parametrize("per_trigger", [1, None])
+def test_rows_out_of_order_count_like_any_other(spark, per_trigger):
+    latest, middle, first = ts(2023, 1, 20), ts(2023, 1, 12), ts(2023, 1, 3)
+    batches = [
+        [obs_row(1, "2023-01-19T10:00:00Z", "Bretagne", 1.0, latest), obs_row(1, "2023-01-02T10:00:00Z", "Bretagne", 2.0, latest)],
+        [obs_row(1, "2023-01-03T10:00:00Z", "Bretagne", 3.0, middle)],
+        [obs_row(1, "2023-01-02T11:00:00Z", "Bretagne", 7.0, first)],
+    ]
+    _, folder = source_with(spark, batches, OBS_SCHEMA)
+    weekly, late = _weekly(spark, folder, per_trigger)
+    got = {(r.annee, r.week): (r.n_rows, r.temp_moy) for r in weekly.collect()}
+    assert got == {(2023, 3): (1, 1.0), (2023, 1): (3, 4.0)}
+    assert late.count() == 0
+
+
+@pytest.mark.parametrize("per_trigger", [1, None])
+def test_alerts_out_of_order_and_repeats_far_apart(spark, per_trigger):
+    row = lambda zone, day: (zone, "Entreprises", dt.date(2023, 1, 2), None, 1, 10.0, 12.0, 2, day)
+    batches = [[row(1, ts(2023, 6, 1))], [row(2, ts(2023, 1, 10))], [row(1, ts(2023, 6, 1)), row(3, ts(2023, 3, 1))]]
+    _, folder = source_with(spark, batches, CONSO_SCHEMA)
+    out = tempfile.mkdtemp(prefix="gridweek-out-")
+    SC.below_normal_alerts(spark, folder, target=f"{out}/a", checkpoint=f"{out}/ck", max_files_per_trigger=per_trigger)
+    assert sorted(r.zone_id for r in SC.read_alerts(spark, f"{out}/a").collect()) == [1, 2, 3]
+
+
+def test_jobs_resume_in_their_work_folder(spark):
+    root, folder = source_with(spark, [CONSO[:3]], CONSO_SCHEMA)
+    data, out = f"{root}/data", tempfile.mkdtemp(prefix="gridweek-out-")
+    os.makedirs(data)
+    os.rename(folder, f"{data}/weekly_consumption.parquet")
+    jobs = (stream_jobs.consumption_stream_upsert, stream_jobs.consumption_stream_below_normal, stream_jobs.consumption_upsert)
+    for job in jobs:
+        job(spark, data, work_dir=f"{out}/{job.__name__}")
+    add_file(spark, root, f"{data}/weekly_consumption.parquet", CONSO[3:], CONSO_SCHEMA, 1)
+    upserted, alerts, _ = [job(spark, data, work_dir=f"{out}/{job.__name__}") for job in jobs]
+    expected = latest_revision(spark.createDataFrame(CONSO, CONSO_SCHEMA)).drop("n_versions")
+    assert_same_rows(to_pandas(upserted), to_pandas(expected))
+    assert alerts.count() == 3
