@@ -5,12 +5,13 @@ built-in steps: combining marks (decomposed text) are deleted with a regular
 expression, and precomposed letters are mapped to their ASCII base with
 ``translate``. The translate table is derived once, by rule, from Python's
 Unicode database: every character whose canonical decomposition is one ASCII
-letter followed only by combining marks.
+letter, with or without combining marks.
 """
 
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 from collections.abc import Iterable, Mapping
 
@@ -20,24 +21,12 @@ from pyspark.sql import functions as F
 # The three customer segments of the consumption data, in their canonical spelling.
 SEGMENTS = ("Résidentiels", "Professionnels", "Entreprises")
 
-# Unicode blocks holding Latin letters with diacritics (Latin-1 Supplement to
-# Latin Extended-B, plus Latin Extended Additional).
-_LATIN_RANGES = ((0x00C0, 0x0250), (0x1E00, 0x1F00))
-
-
 def _accent_table() -> tuple[str, str]:
     src, dst = [], []
-    for lo, hi in _LATIN_RANGES:
-        for code in range(lo, hi):
-            ch = chr(code)
-            nfd = unicodedata.normalize("NFD", ch)
-            base, marks = nfd[0], nfd[1:]
-            if (
-                len(nfd) > 1
-                and base.isascii()
-                and base.isalpha()
-                and all(unicodedata.combining(m) for m in marks)
-            ):
+    for ch in map(chr, range(0x80, sys.maxunicode + 1)):
+        if unicodedata.decomposition(ch):
+            base, *marks = unicodedata.normalize("NFD", ch)
+            if base.isascii() and base.isalpha() and all(map(unicodedata.combining, marks)):
                 src.append(ch)
                 dst.append(base)
     return "".join(src), "".join(dst)

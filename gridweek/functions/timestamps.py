@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 # ISO 8601 calendar date, 'T' or one blank, hh:mm, optional :ss and fraction,
 # optional offset (Z, +hh:mm or -hh:mm). Anything else is not a time.
 ISO_DATETIME_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$"
+    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?\z"
 )
 # The common complete layout (seconds and offset present): cast as it is.
-_COMPLETE_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+_COMPLETE_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
@@ -82,11 +82,6 @@ def iso_year(day: Column | str) -> Column:
     return F.extract(F.lit("YEAROFWEEK"), _as_col(day))
 
 
-def week_year_of(day: Column | str, mode: str = "calendar") -> Column:
-    """Alias of :func:`week_year`, for use where ``week_year`` names a parameter."""
-    return week_year(day, mode)
-
-
 def week_year(day: Column | str, mode: str = "calendar") -> Column:
     """Year paired with the ISO week: the calendar year or the ISO week-based year.
 
@@ -101,7 +96,7 @@ def week_year(day: Column | str, mode: str = "calendar") -> Column:
     raise ValueError(f"week_year mode must be one of {WEEK_YEAR_MODES}, got {mode!r}")
 
 
-def week_key(ts: Column | str, *, week_year: str = "calendar", time_zone: str = "UTC") -> Column:
+def week_key(ts: Column | str, *, mode: str = "calendar", time_zone: str = "UTC") -> Column:
     """Week key of an instant: ``struct(annee, week)``.
 
     ``week`` is the ISO week number of the instant's day in ``time_zone``;
@@ -112,7 +107,7 @@ def week_key(ts: Column | str, *, week_year: str = "calendar", time_zone: str =
         day = utc_date(ts)
     else:
         day = local_date(ts, F.lit(time_zone))
-    return F.struct(week_year_of(day, week_year).alias("annee"), iso_week(day).alias("week"))
+    return F.struct(week_year(day, mode).alias("annee"), iso_week(day).alias("week"))
 
 
 def week_monday(day: Column | str) -> Column:

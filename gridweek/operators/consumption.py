@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from gridweek.functions.labels import canonical_segment, slug_text
 from gridweek.functions.timestamps import iso_week, iso_year
-from gridweek.operators.relational import broadcast_if_bounded, publish, quote
+from gridweek.operators.relational import publish, quote
 
 ACTUAL = "conso_lissee_tr_ref"
 NORMAL = "conso_lissee_tn_ref"
@@ -306,12 +306,10 @@ def rolling_savings(national: DataFrame, weeks: int = 4) -> DataFrame:
 def with_zone_region(current: DataFrame, zones: DataFrame, regions: DataFrame) -> DataFrame:
     """Attach ``region``, the region name of each row's delivery zone.
 
-    Rows of zones absent from the zone table are left out. The 18-row region
-    table is broadcast after a size check; the zone table, which grows with
-    the data, is left to the planner.
+    Rows of zones absent from the zone table are left out.
     """
     zone_region = zones.select("zone_id", "code_region").join(
-        broadcast_if_bounded(regions.select("code_region", F.col("nom_region").alias("region"))),
+        regions.select("code_region", F.col("nom_region").alias("region")),
         "code_region",
     )
     return current.join(zone_region.select("zone_id", "region"), "zone_id")

@@ -11,6 +11,10 @@ variances, covariances) of each group, solved in closed form, so training
 is one aggregation over any number of zones and needs no Python. Groups
 whose holiday regressor is constant fall back to the heating term alone,
 and groups with constant heating degrees to the mean.
+
+Weeks without a temperature and series too short for a fit get a prediction
+from the calendar: the series' mean in the same ISO week of earlier years, else
+its mean times the segment's usual course over the year, else the segment's own.
 """
 
 from __future__ import annotations
@@ -32,10 +36,9 @@ MIN_TRAIN_WEEKS = 8
 
 
 def features(rows: DataFrame, base: float = HEATING_BASE) -> DataFrame:
-    """Add ``hdd`` and ``holiday`` to rows with ``temp_moy`` and ``date_debut``."""
-    return rows.withColumn(
-        "hdd", F.greatest(F.lit(0.0), F.lit(base) - F.col("temp_moy"))
-    ).withColumn(
+    """Add ``hdd`` (null without a temperature) and ``holiday``."""
+    heating = F.greatest(F.lit(0.0), F.lit(base) - F.col("temp_moy"))
+    return rows.withColumn("hdd", F.when(F.col("temp_moy").isNotNull(), heating)).withColumn(
         "holiday", F.when(iso_week("date_debut").isin(*HOLIDAY_WEEKS), 1.0).otherwise(0.0)
     )
 
@@ -43,25 +46,21 @@ def features(rows: DataFrame, base: float = HEATING_BASE) -> DataFrame:
 def training_rows(
     current: DataFrame, zone_regions: DataFrame, weekly_temperature: DataFrame
 ) -> DataFrame:
-    """Current consumption with its region's weekly mean temperature.
+    """Current consumption with its region's weekly mean temperature, null where there is none.
 
     ``zone_regions`` maps zone_id to region; ``weekly_temperature`` holds
     region, ISO year (``annee``), ISO week and ``temp_moy``.
     """
-    temps = weekly_temperature.select("region", "annee", "week", "temp_moy").where(
-        F.col("temp_moy").isNotNull()
-    )
-    rows = current.where(F.col("conso_tn").isNotNull()).join(zone_regions, "zone_id")
-    rows = rows.withColumn("annee", iso_year("date_debut")).withColumn(
-        "week", iso_week("date_debut")
-    )
-    return features(rows.join(temps, ["region", "annee", "week"]))
+    temps = weekly_temperature.select("region", "annee", "week", "temp_moy")
+    rows = current.drop("week").join(zone_regions, "zone_id", "left")
+    rows = rows.withColumn("annee", iso_year("date_debut")).withColumn("week", iso_week("date_debut"))
+    return features(rows.join(temps, ["region", "annee", "week"], "left"))
 
 
 def fit(train: DataFrame, min_weeks: int = MIN_TRAIN_WEEKS) -> DataFrame:
     """Least-squares coefficients per zone and segment from aggregated moments."""
-    m = train.groupBy("zone_id", "segment").agg(
-        F.count(F.lit(1)).alias("n_train"),
+    m = train.where("hdd IS NOT NULL AND conso_tn IS NOT NULL").groupBy("zone_id", "segment").agg(
+        F.count(F.lit(1)).alias("n_fit"),
         F.avg("conso_tn").alias("my"),
         F.avg("hdd").alias("m1"),
         F.avg("holiday").alias("m2"),
@@ -70,7 +69,7 @@ def fit(train: DataFrame, min_weeks: int = MIN_TRAIN_WEEKS) -> DataFrame:
         F.covar_pop("hdd", "holiday").alias("s12"),
         F.covar_pop("hdd", "conso_tn").alias("s1y"),
         F.covar_pop("holiday", "conso_tn").alias("s2y"),
-    ).where(F.col("n_train") >= min_weeks)
+    ).where(F.col("n_fit") >= min_weeks)
     det = F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12")
     both = det > F.lit(1e-12) * (F.col("s11") * F.col("s22") + F.lit(1e-300))
     b1_both = (F.col("s22") * F.col("s1y") - F.col("s12") * F.col("s2y")) / det
@@ -79,22 +78,42 @@ def fit(train: DataFrame, min_weeks: int = MIN_TRAIN_WEEKS) -> DataFrame:
     heating = F.when(both, b1_both).otherwise(b1_alone)
     holiday = F.when(both, b2_both).otherwise(F.lit(0.0))
     coef = m.select(
-        "zone_id", "segment", "n_train", "my", "m1", "m2",
+        "zone_id", "segment", "my", "m1", "m2",
         heating.alias("heating"), holiday.alias("holiday_effect"),
     )
     intercept = F.col("my") - F.col("heating") * F.col("m1") - F.col("holiday_effect") * F.col("m2")
     return coef.select(
-        "zone_id", "segment", "n_train", intercept.alias("intercept"), "heating", "holiday_effect"
+        "zone_id", "segment", intercept.alias("intercept"), "heating", "holiday_effect"
+    )
+
+
+def with_usual_figure(rows: DataFrame, train: DataFrame) -> DataFrame:
+    """Add ``usual_tn``, what the calendar alone suggests, and ``n_train``, the series' known weeks."""
+    known = train.where(F.col("conso_tn").isNotNull()).withColumn("week", iso_week("date_debut"))
+    mean = F.avg("conso_tn")
+    series = known.groupBy("zone_id", "segment").agg(mean.alias("series_tn"), F.count("*").alias("n_train"))
+    series_week = known.groupBy("zone_id", "segment", "week").agg(mean.alias("series_week_tn"))
+    segment = known.groupBy("segment").agg(mean.alias("segment_tn"))
+    segment_week = known.groupBy("segment", "week").agg(mean.alias("segment_week_tn"))
+    joined = (
+        rows.withColumn("week", iso_week("date_debut"))
+        .join(series_week, ["zone_id", "segment", "week"], "left")
+        .join(series, ["zone_id", "segment"], "left")
+        .join(segment_week, ["segment", "week"], "left")
+        .join(segment, "segment", "left")
     )
+    course = F.coalesce(F.try_divide("segment_week_tn", "segment_tn"), F.lit(1.0))
+    usual = F.coalesce("series_week_tn", F.col("series_tn") * course, "segment_week_tn", "segment_tn")
+    return joined.withColumn("usual_tn", usual).withColumn("n_train", F.coalesce("n_train", F.lit(0)))
 
 
-def predict(rows: DataFrame, model: DataFrame) -> DataFrame:
-    """Predicted normal consumption of feature rows by their group's model."""
-    scored = rows.join(model, ["zone_id", "segment"])
-    prediction = (
+def predict(rows: DataFrame, train: DataFrame, min_weeks: int = MIN_TRAIN_WEEKS) -> DataFrame:
+    """Add ``predicted_tn`` to every feature row: by its series' model, else by the calendar."""
+    scored = with_usual_figure(rows, train).join(fit(train, min_weeks), ["zone_id", "segment"], "left")
+    modelled = (
         F.col("intercept") + F.col("heating") * F.col("hdd") + F.col("holiday_effect") * F.col("holiday")
     )
-    return scored.withColumn("predicted_tn", prediction)
+    return scored.withColumn("predicted_tn", F.coalesce(modelled, F.col("usual_tn")))
 
 
 def forecast_normal(
@@ -102,13 +121,12 @@ def forecast_normal(
 ) -> DataFrame:
     """Train on weeks before ``holdout_start`` and predict the weeks from it on.
 
-    One row per held-out zone, segment and week with a model: the actual
-    normal figure, the prediction and its error.
+    One row per held-out zone, segment and week: the actual normal figure (null
+    if it isn't known), the prediction, its error and the number of weeks that
+    the series was learned from.
     """
     cutoff = F.lit(holdout_start)
-    model = fit(rows.where(F.col("date_debut") < cutoff), min_weeks)
-    test = rows.where(F.col("date_debut") >= cutoff)
-    scored = predict(test, model)
+    scored = predict(rows.where(F.col("date_debut") >= cutoff), rows.where(F.col("date_debut") < cutoff), min_weeks)
     return scored.select(
         "zone_id",
         "segment",

@@ -4,15 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridweek.functions.labels import equals_all
 
-# Dimension tables below this many rows are broadcast to the join tasks.
-BROADCAST_ROW_LIMIT = 200_000
-
-
 def quote(name: str) -> str:
     """Backtick-quote a column name that may hold blanks, accents or dots."""
     return "`" + name.replace("`", "``") + "`"
@@ -82,30 +78,20 @@ def compare_counts(
     segments: Sequence[str],
     key: str = "segment",
 ) -> DataFrame:
-    """Row counts of two forms of one query side by side, per requested key.
+    """Row counts of two forms of one query side by side, see :func:`side_by_side`."""
+    counts = [form.groupBy(key).agg(F.count(F.lit(1)).alias("rows")) for form in (sql_result, api_result)]
+    return side_by_side(*counts, segments, key)
+
+
+def side_by_side(sql_counts: DataFrame, api_counts: DataFrame, segments: Sequence[str], key: str) -> DataFrame:
+    """Numbers of ``rows`` per key of two forms of one query, for each requested key.
 
-    Both results are tagged and stacked, counted in one aggregation and
-    left-joined to the requested keys, so a key without rows shows 0 and 0;
-    ``same`` is false when the counts differ.
+    A key without rows shows 0 and 0; ``same`` is false when the counts differ.
     """
-    stacked = sql_result.select(F.col(key).alias("_k"), F.lit("sql").alias("_form")).unionByName(
-        api_result.select(F.col(key).alias("_k"), F.lit("api").alias("_form"))
-    )
-    counts = stacked.groupBy("_k").agg(
-        F.count_if(F.col("_form") == "sql").alias("sql_rows"),
-        F.count_if(F.col("_form") == "api").alias("api_rows"),
-    )
-    spark = sql_result.sparkSession
-    requested = spark.createDataFrame([(s,) for s in segments], "_k string")
-    joined = requested.join(counts, "_k", "left")
-    sql_n = F.coalesce(F.col("sql_rows"), F.lit(0)).cast("bigint")
-    api_n = F.coalesce(F.col("api_rows"), F.lit(0)).cast("bigint")
-    return joined.select(
-        F.col("_k").alias(key),
-        sql_n.alias("sql_rows"),
-        api_n.alias("api_rows"),
-        (sql_n == api_n).alias("same"),
-    )
+    joined = sql_counts.sparkSession.createDataFrame([(s,) for s in segments], f"{key} string")
+    for name, counts in (("sql_rows", sql_counts), ("api_rows", api_counts)):
+        joined = joined.join(counts.select(key, F.col("rows").alias(name)), key, "left").fillna(0, [name])
+    return joined.select(key, "sql_rows", "api_rows", (F.col("sql_rows") == F.col("api_rows")).alias("same"))
 
 
 def publish(df: DataFrame, name: str, *, cache: bool = True) -> DataFrame:
@@ -117,37 +103,10 @@ def publish(df: DataFrame, name: str, *, cache: bool = True) -> DataFrame:
     """
     spark = df.sparkSession
     if spark.catalog.tableExists(name):
-        try:
-            if spark.catalog.isCached(name):
-                spark.catalog.uncacheTable(name)
-        except Exception:
-            pass
+        if spark.catalog.isCached(name):
+            spark.catalog.uncacheTable(name)
         spark.catalog.dropTempView(name)
     if cache:
         df = df.cache()
     df.createOrReplaceTempView(name)
     return df
-
-
-def read_view(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(quote(name))
-
-
-def broadcast_if_bounded(
-    df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, *, cache: bool = False
-) -> DataFrame:
-    """Broadcast a small table only after checking it holds few rows.
-
-    The check reads at most ``limit + 1`` rows. Above the limit the table is
-    returned as is, and the planner (with AQE) picks a shuffle join. With
-    ``cache=True`` a computed table (an aggregate) is cached for the check,
-    so the broadcast reuses its rows instead of computing them again; the
-    cache is released when the table turns out too large.
-    """
-    if cache:
-        df = df.cache()
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    if cache:
-        df.unpersist()
-    return df

@@ -24,7 +24,7 @@ from gridweek.functions.timestamps import (
     week_monday,
     week_year,
 )
-from gridweek.operators.relational import broadcast_if_bounded, quote
+from gridweek.operators.relational import quote
 
 TIME_TEXT = "date_obs"
 REGION_TEXT = "region_name"
@@ -95,9 +95,7 @@ def weekly_mean_temperature_local(obs: DataFrame, regions: DataFrame) -> DataFra
     key is the ISO year and week of the local date in the region's zone, so
     the result does not depend on the session time zone.
     """
-    zones = broadcast_if_bounded(
-        regions.select(F.col("nom_region").alias(REGION_TEXT), "fuseau")
-    )
+    zones = regions.select(F.col("nom_region").alias(REGION_TEXT), "fuseau")
     rows = with_obs_time(obs.join(zones, REGION_TEXT)).where(F.col("obs_time").isNotNull())
     day = local_date(F.col("obs_time"), F.col("fuseau"))
     keyed = rows.select(
@@ -162,27 +160,6 @@ def latest_reading(obs: DataFrame) -> DataFrame:
     )
 
 
-# Above this many distinct spellings the label map is not broadcast and
-# spellings are matched row by row instead.
-LABEL_MAP_LIMIT = 100_000
-
-
-def region_label_map(df: DataFrame, regions: DataFrame, text_col: str) -> DataFrame:
-    """Distinct spellings of ``text_col`` with the region name each matches.
-
-    Matching compares ``match_key`` of both sides (accents, case, hyphens and
-    surrounding blanks ignored); spellings matching no region are absent.
-    The expensive text normalisation runs once per distinct spelling.
-    """
-    names = broadcast_if_bounded(
-        regions.select(F.col("nom_region").alias("_canonical"), match_key("nom_region").alias("_k"))
-    )
-    labels = df.select(F.col(text_col).alias("_label")).where(F.col("_label").isNotNull()).distinct()
-    return labels.withColumn("_k", match_key(F.col("_label"))).join(names, "_k").select(
-        "_label", "_canonical"
-    )
-
-
 def latest_temperatures(obs: DataFrame) -> DataFrame:
     """Temperature of the last received version of each station reading.
 
@@ -202,58 +179,46 @@ def latest_temperatures(obs: DataFrame) -> DataFrame:
 def canonical_regions(
     df: DataFrame, regions: DataFrame, text_col: str, how: str = "inner"
 ) -> DataFrame:
-    """Add ``_canonical``, the region name a dirty region text matches.
+    """Add ``_canonical`` and ``_code``: name and code of the region a dirty text matches.
 
     With ``how="inner"`` unmatched and null rows are left out; with
-    ``how="left"`` they get a null name. Rows are matched through the map of
-    distinct spellings, broadcast after a size check, so each row costs one
-    hash lookup on its raw text; with too many spellings to broadcast, rows
-    are matched by their own ``match_key`` against the region table.
+    ``how="left"`` they get nulls. Most texts are written like the region's name
+    and match as they are; only the others are normalised by ``match_key``
+    (accents, case, hyphens and surrounding blanks ignored) and looked up again.
+    Spark broadcasts the region table by its size.
     """
-    mapping = region_label_map(df, regions, text_col).cache()
-    if mapping.limit(LABEL_MAP_LIMIT + 1).count() <= LABEL_MAP_LIMIT:
-        lookup = F.broadcast(mapping.withColumnRenamed("_label", "_raw"))
-        joined = df.join(lookup, df[text_col] == lookup["_raw"], how)
-        return joined.drop("_raw")
-    mapping.unpersist()
-    names = broadcast_if_bounded(
-        regions.select(F.col("nom_region").alias("_canonical"), match_key("nom_region").alias("_k"))
+    names = regions.select(F.col("nom_region").alias("_name"), F.col("code_region").alias("_name_code"))
+    keys = regions.select(
+        match_key("nom_region").alias("_key"), F.col("nom_region").alias("_key_name"), F.col("code_region").alias("_key_code")
     )
-    keyed = df.withColumn("_k", match_key(F.col(text_col)))
-    return keyed.join(names, "_k", how).drop("_k")
+    exact = df.join(names, df[text_col] == names["_name"], "left")
+    other = F.when(F.col("_name").isNull(), match_key(F.col(text_col)))
+    found = exact.join(keys, other == F.col("_key"), "left").select(
+        *df.columns,
+        F.coalesce("_name", "_key_name").alias("_canonical"),
+        F.coalesce("_name_code", "_key_code").alias("_code"),
+    )
+    return found if how == "left" else found.where(F.col("_canonical").isNotNull())
 
 
 def clean_readings(obs: DataFrame, regions: DataFrame) -> DataFrame:
     """Valid readings in canonical regions, latest received version only.
 
-    Keeps rows whose region text matches a region and whose time parses,
-    then per station and observation time the row received last (higher
-    temperature on a tie, null lowest). Two hash aggregations do it: the
-    highest temperature per station, time and arrival, then the value at
-    the latest arrival (``max_by``). Both keep only numbers in their
-    buffers (the region travels as its code), so both combine map-side
-    without sorting, and copies of one reading collapse before any shuffle.
+    Keeps rows whose region text matches a region and whose time parses, then
+    per station and observation time the row received last. On a tie the higher
+    temperature wins (null lowest), then the higher region code. The row wins as
+    a whole, and copies of one reading collapse before the shuffle.
     Columns: region, station_id, obs_time, temperature.
     """
-    codes = broadcast_if_bounded(
-        regions.select(F.col("nom_region").alias("_canonical"), "code_region")
-    )
     rows = with_obs_time(canonical_regions(obs, regions, REGION_TEXT)).where(
         F.col("obs_time").isNotNull()
     )
-    rows = rows.join(codes, "_canonical")
-    arrivals = rows.groupBy(STATION, "obs_time", "received_at").agg(
-        F.max(TEMPERATURE).alias("_t"), F.max("code_region").alias("_code")
-    )
-    latest = arrivals.groupBy(STATION, "obs_time").agg(
-        F.max_by("_t", "received_at").alias("temperature"),
-        F.max_by("_code", "received_at").alias("code_region"),
-    )
-    names = broadcast_if_bounded(
-        regions.select(F.col("nom_region").alias("region"), "code_region")
-    )
-    return latest.join(names, "code_region").select(
-        "region", F.col(STATION).alias("station_id"), "obs_time", "temperature"
+    last = F.max(F.struct("received_at", TEMPERATURE, "_code", "_canonical")).alias("last")
+    return rows.groupBy(STATION, "obs_time").agg(last).select(
+        F.col("last._canonical").alias("region"),
+        F.col(STATION).alias("station_id"),
+        "obs_time",
+        F.col(f"last.{TEMPERATURE}").alias("temperature"),
     )
 
 
@@ -357,7 +322,7 @@ def coldest_weeks(obs: DataFrame, regions: DataFrame, k: int = 5) -> DataFrame:
     Rows count for a region when the region text equals its name exactly.
     Ranked by mean temperature, then year, then week.
     """
-    names = broadcast_if_bounded(regions.select(F.col("nom_region").alias(REGION_TEXT)))
+    names = regions.select(F.col("nom_region").alias(REGION_TEXT))
     means = weekly_mean_temperature(obs.join(names, REGION_TEXT, "left_semi"))
     means = means.where(
         F.col("annee").isNotNull() & F.col("week").isNotNull() & F.col("temp_moy").isNotNull()

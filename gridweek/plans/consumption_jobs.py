@@ -36,7 +36,7 @@ def weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of weekly consumption (latest publication per key)."""
-    return C.latest_revision(weekly(spark, data_dir))
+    return C.latest_per_key(C.with_segment(weekly(spark, data_dir)).where(F.col("segment").isNotNull()))
 
 
 def below_normal_weeks(
@@ -110,7 +110,7 @@ def cached_view(spark: SparkSession, data_dir: str, view: str = "consumption_cur
 
 def consumption_latest_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest publication per zone, canonical segment and week, with version count."""
-    return current(spark, data_dir)
+    return C.latest_revision(weekly(spark, data_dir))
 
 
 def consumption_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from gridweek.functions.labels import canonical_segment
 from gridweek.functions.labels import label_slug as slug_expr
-from gridweek.operators import consumption as C
 from gridweek.operators import forecast as FC
 from gridweek.operators import regional as R
 from gridweek.operators import weather as W
 from gridweek.operators.relational import publish
+from gridweek.plans import consumption_jobs
+from gridweek.plans.catalog import run_sql
 from gridweek.sources.jdbc import DEFAULT_TABLE, write_jdbc
 from gridweek.sources.tables import read_table
 
@@ -41,16 +42,33 @@ def regional_weather_report(
     jdbc_user: str | None = None,
     jdbc_password: str | None = None,
     jdbc_mode: str = "errorifexists",
+    weather_sql: str | None = None,
+    report_sql: str | None = None,
 ) -> DataFrame:
     """Consumption of one region and category with its weekly mean temperature.
 
     Publishes the region's weekly temperature as view ``meteo_agg`` and,
     when a JDBC url is given, writes the report to ``jdbc_table`` (failing
     by default when it exists). Returns the report.
+
+    ``weather_sql`` replaces the weekly aggregate: it reads view ``meteo_raw``,
+    the observations with ``obs_time``. ``report_sql`` replaces the report: it
+    reads views ``regional_consumption`` and ``meteo_agg``. Both may use the bound
+    parameters ``:region`` and ``:categorie``.
     """
-    obs = observations(spark, data_dir)
-    publish(W.weekly_mean_temperature(obs, region=region), "meteo_agg", cache=False)
-    report = R.regional_report(regional(spark, data_dir), obs, region=region, category=category)
+    obs, load = observations(spark, data_dir), regional(spark, data_dir)
+    bound = {"region": region, "categorie": category}
+    if weather_sql:
+        publish(W.with_obs_time(obs), "meteo_raw", cache=False)
+        weather = run_sql(spark, weather_sql, bound)
+    else:
+        weather = W.weekly_mean_temperature(obs, region=region)
+    publish(weather, "meteo_agg", cache=False)
+    if report_sql:
+        publish(load, REGIONAL, cache=False)
+        report = run_sql(spark, report_sql, bound)
+    else:
+        report = R.report_with_weather(load, weather, region=region, category=category)
     if jdbc_url:
         write_jdbc(
             report,
@@ -174,10 +192,10 @@ def normal_consumption_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     """Held-out forecast of normal weekly consumption per zone and segment.
 
     Trains a heating-degree and holiday model per zone and segment on the
-    weeks before 2024 and predicts the normal figure of the 2024 weeks
-    from their regional mean temperature.
+    weeks before 2024 and predicts the normal figure of all 2024 weeks, from
+    their regional mean temperature or, without one, from the calendar.
     """
-    current = C.latest_revision(read_table(spark, data_dir, "weekly_consumption"))
+    current = consumption_jobs.current(spark, data_dir)
     zones = read_table(spark, data_dir, "delivery_zones").select("zone_id", "code_region")
     zone_regions = zones.join(
         regions(spark, data_dir).select("code_region", F.col("nom_region").alias("region")),

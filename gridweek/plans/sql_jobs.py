@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridweek.functions.labels import SEGMENTS
 from gridweek.operators import consumption as C
-from gridweek.operators.relational import compare_counts, publish
+from gridweek.operators.relational import publish, row_count, side_by_side
 from gridweek.plans import catalog as K
 from gridweek.sources.tables import read_table
 
@@ -110,17 +110,17 @@ def sql_api_parity(
     """Row counts of the SQL and API forms of below-normal weeks per segment.
 
     The SQL form runs each segment's stored statement; the API form covers
-    all segments in one filtered pass. Both are tagged and stacked, counted
-    in one aggregation and left-joined to the requested segments, so a
-    segment without rows shows 0 and 0. ``same`` is false when the forms
-    disagree.
+    all segments in one filtered pass. Each statement's rows are counted before
+    they are stacked, so its sort is left out of the plan. A segment without rows
+    shows 0 and 0; ``same`` is false when the forms disagree.
     """
     base = publish_consumption(spark, data_dir)
     api_rows = C.below_normal_rows(base, list(segments))
-    sql_rows = None
+    sql_counts = None
     for seg in segments:
-        part = K.below_normal_weeks_sql(spark, K.CONSUMPTION_VIEW, seg).select(
-            F.lit(seg).alias("segment")
+        part = row_count(K.below_normal_weeks_sql(spark, K.CONSUMPTION_VIEW, seg)).select(
+            F.lit(seg).alias("segment"), "rows"
         )
-        sql_rows = part if sql_rows is None else sql_rows.unionByName(part)
-    return compare_counts(sql_rows, api_rows, segments)
+        sql_counts = part if sql_counts is None else sql_counts.unionByName(part)
+    api_counts = api_rows.groupBy("segment").agg(F.count(F.lit(1)).alias("rows"))
+    return side_by_side(sql_counts, api_counts, segments, "segment")

@@ -8,9 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-CONSUMPTION_TABLES = ("weekly_consumption", "regional_consumption", "delivery_zones", "geo_regions")
-WEATHER_TABLES = ("weather_obs", "weather_stations")
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"

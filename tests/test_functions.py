@@ -178,7 +178,7 @@ def test_week_key_struct(spark):
     ts = TS.parse_timestamp(F.col("v"))
     row = spark.createDataFrame([("2023-01-01T12:00:00Z",)], "v string").select(
         TS.week_key(ts).alias("c"),
-        TS.week_key(ts, week_year="iso").alias("i"),
+        TS.week_key(ts, mode="iso").alias("i"),
         TS.week_key(TS.parse_timestamp(F.lit("2023-01-01T23:30:00Z")), time_zone="Europe/Paris").alias("p"),
     ).first()
     assert (row.c.annee, row.c.week) == (2023, 52)

@@ -73,3 +73,17 @@ def test_named_query_report_limits_each_key_before_the_shuffle(spark, folder):
 def test_as_of_lookup_has_no_range_join(spark, folder):
     text = plan(weather_jobs.asof_temperature_week_end(spark, folder))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_parity_counts_without_sorting(spark, folder):
+    spark.catalog.clearCache()  # else the sorted result of an earlier test serves the statement
+    assert "Sort" not in sql_jobs.sql_api_parity(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_current_state_needs_one_exchange(spark, folder):
+    assert plan(consumption_jobs.current(spark, folder)).count("Arguments: hashpartitioning") == 1
+
+
+def test_clean_readings_cache_nothing(spark, folder):
+    spark.catalog.clearCache()
+    assert "InMemoryRelation" not in plan(weather_jobs.weekly_region_temperature_clean(spark, folder))
