@@ -301,6 +301,24 @@ def approx_temperature_quantiles(
     )
 
 
+def screen_spikes(obs: DataFrame, factor: float = 8.0) -> DataFrame:
+    """Latest readings with what their station usually reports in that month.
+
+    ``centre`` is the median of a station's temperatures in a calendar month of
+    all years, ``spread`` the median distance from it. ``is_spike`` marks readings
+    more than ``factor`` spreads away. Medians hardly move with the absurd values
+    that they are to find. Readings without a temperature are left out.
+    """
+    readings = latest_temperatures(obs).where(F.col("temperature").isNotNull())
+    readings = readings.withColumn("month", F.month(utc_date("obs_time")))
+    group = ["station_id", "month"]
+    centred = readings.join(readings.groupBy(*group).agg(F.median("temperature").alias("centre")), group)
+    distance = F.abs(F.col("temperature") - F.col("centre"))
+    screened = centred.join(centred.groupBy(*group).agg(F.median(distance).alias("spread")), group)
+    is_spike = (F.col("spread") > 0) & (distance > factor * F.col("spread") + 0.001)
+    return screened.select("station_id", "obs_time", "temperature", "centre", "spread", is_spike.alias("is_spike"))
+
+
 def stratified_sample(obs: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Keep each row independently with probability ``fraction``.
 

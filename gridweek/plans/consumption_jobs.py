@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridweek.functions.labels import SEGMENTS
 from gridweek.operators import consumption as C
+from gridweek.operators import savings as S
 from gridweek.operators.relational import earliest, preview, project, publish, slice_by
 from gridweek.session import new_work_dir
 from gridweek.sources.tables import read_table
@@ -208,3 +209,14 @@ def regional_savings_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_revision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relative change of actual consumption between first and latest publication."""
     return C.revision_drift(weekly(spark, data_dir))
+
+
+def savings_onset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The week from which each region and segment consumed at another savings rate."""
+    zones, regions = read_table(spark, data_dir, "delivery_zones"), read_table(spark, data_dir, "geo_regions")
+    return S.savings_onset(S.regional_rates(current(spark, data_dir), zones, regions))
+
+
+def savings_rate_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly savings rate per segment as known at the end of every publication month."""
+    return S.rate_vintages(weekly(spark, data_dir))

@@ -154,3 +154,15 @@ def weather_validate_quarantine(
         "obs_time",
         "reason",
     )
+
+
+def weather_spike_screen(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Screen the latest readings for absurd temperatures and set these aside.
+
+    Written once below ``out_dir`` (a new folder under the checkpoint folder by
+    default): ``is_spike=false`` is the clean table, ``is_spike=true`` the quarantine.
+    """
+    out_dir = out_dir or new_work_dir(spark, "weather_spikes")
+    screened = W.screen_spikes(observations(spark, data_dir))
+    screened.write.partitionBy("is_spike").parquet(out_dir)
+    return spark.read.schema(screened.schema).parquet(out_dir).select(*screened.columns)
