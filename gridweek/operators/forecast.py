@@ -12,14 +12,16 @@ is one aggregation over any number of zones and needs no Python. Groups
 whose holiday regressor is constant fall back to the heating term alone,
 and groups with constant heating degrees to the mean.
 
-Weeks without a temperature and series too short for a fit get a prediction
-from the calendar: the series' mean in the same ISO week of earlier years, else
+The normal figure may follow the calendar more closely than the weather, so the
+better of both predicts a series. Weeks without a temperature and series too short
+for a fit always get a prediction from the calendar: the series' mean in the same ISO week of earlier years, else
 its mean times the segment's usual course over the year, else the segment's own.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,6 +71,7 @@ def fit(train: DataFrame, min_weeks: int = MIN_TRAIN_WEEKS) -> DataFrame:
         F.covar_pop("hdd", "holiday").alias("s12"),
         F.covar_pop("hdd", "conso_tn").alias("s1y"),
         F.covar_pop("holiday", "conso_tn").alias("s2y"),
+        F.var_pop("conso_tn").alias("syy"),
     ).where(F.col("n_fit") >= min_weeks)
     det = F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12")
     both = det > F.lit(1e-12) * (F.col("s11") * F.col("s22") + F.lit(1e-300))
@@ -80,25 +83,36 @@ def fit(train: DataFrame, min_weeks: int = MIN_TRAIN_WEEKS) -> DataFrame:
     coef = m.select(
         "zone_id", "segment", "my", "m1", "m2",
         heating.alias("heating"), holiday.alias("holiday_effect"),
+        (F.col("syy") - heating * F.col("s1y") - holiday * F.col("s2y")).alias("fit_error"),
     )
     intercept = F.col("my") - F.col("heating") * F.col("m1") - F.col("holiday_effect") * F.col("m2")
     return coef.select(
-        "zone_id", "segment", intercept.alias("intercept"), "heating", "holiday_effect"
+        "zone_id", "segment", intercept.alias("intercept"), "heating", "holiday_effect", "fit_error"
     )
 
 
 def with_usual_figure(rows: DataFrame, train: DataFrame) -> DataFrame:
-    """Add ``usual_tn``, what the calendar alone suggests, and ``n_train``, the series' known weeks."""
+    """Add ``usual_tn``, what the calendar alone suggests, and ``n_train``, the series' known weeks.
+
+    ``usual_error`` is the mean squared error of predicting each known week from
+    the same week of the other years; null if no week occurs in two years.
+    """
     known = train.where(F.col("conso_tn").isNotNull()).withColumn("week", iso_week("date_debut"))
     mean = F.avg("conso_tn")
     series = known.groupBy("zone_id", "segment").agg(mean.alias("series_tn"), F.count("*").alias("n_train"))
-    series_week = known.groupBy("zone_id", "segment", "week").agg(mean.alias("series_week_tn"))
+    series_week = known.groupBy("zone_id", "segment", "week").agg(
+        mean.alias("series_week_tn"), F.count("*").alias("years"), F.var_pop("conso_tn").alias("spread")
+    )
+    others = F.expr("CASE WHEN years > 1 THEN years * spread * pow(years / (years - 1), 2) END")
+    errors = series_week.groupBy("zone_id", "segment").agg(
+        (F.sum(others) / F.sum(F.expr("CASE WHEN years > 1 THEN years END"))).alias("usual_error")
+    )
     segment = known.groupBy("segment").agg(mean.alias("segment_tn"))
     segment_week = known.groupBy("segment", "week").agg(mean.alias("segment_week_tn"))
     joined = (
         rows.withColumn("week", iso_week("date_debut"))
-        .join(series_week, ["zone_id", "segment", "week"], "left")
-        .join(series, ["zone_id", "segment"], "left")
+        .join(series_week.drop("years", "spread"), ["zone_id", "segment", "week"], "left")
+        .join(series.join(errors, ["zone_id", "segment"]), ["zone_id", "segment"], "left")
         .join(segment_week, ["segment", "week"], "left")
         .join(segment, "segment", "left")
     )
@@ -108,12 +122,19 @@ def with_usual_figure(rows: DataFrame, train: DataFrame) -> DataFrame:
 
 
 def predict(rows: DataFrame, train: DataFrame, min_weeks: int = MIN_TRAIN_WEEKS) -> DataFrame:
-    """Add ``predicted_tn`` to every feature row: by its series' model, else by the calendar."""
+    """Add ``predicted_tn`` to every feature row.
+
+    Of temperature model and calendar, the one with the smaller error on the
+    series' known weeks predicts; without a model or a temperature the calendar.
+    """
     scored = with_usual_figure(rows, train).join(fit(train, min_weeks), ["zone_id", "segment"], "left")
     modelled = (
         F.col("intercept") + F.col("heating") * F.col("hdd") + F.col("holiday_effect") * F.col("holiday")
     )
-    return scored.withColumn("predicted_tn", F.coalesce(modelled, F.col("usual_tn")))
+    by_calendar = F.col("usual_error") <= F.col("fit_error")
+    return scored.withColumn(
+        "predicted_tn", F.when(by_calendar, F.col("usual_tn")).otherwise(F.coalesce(modelled, "usual_tn"))
+    )
 
 
 def forecast_normal(
@@ -138,3 +159,30 @@ def forecast_normal(
         (F.col("predicted_tn") - F.col("conso_tn")).alias("error"),
         "n_train",
     )
+
+
+def modelled_normal(rows: DataFrame, folds: int = 3) -> DataFrame:
+    """Add ``predicted_tn`` to every row, from a model that hasn't seen the row's year.
+
+    The ISO years are dealt to ``folds`` groups; each group is predicted by what
+    the others teach, so no figure of a week has a part in that week's prediction.
+    """
+    fold = F.pmod(iso_year("date_debut"), F.lit(folds))
+    parts = [predict(rows.where(fold == k), rows.where(fold != k)) for k in range(folds)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def temperature_adjusted_savings(rows: DataFrame) -> DataFrame:
+    """Weekly savings per region and segment of actual against modelled normal consumption.
+
+    Counts rows with an actual figure. ``savings_rate`` is null if the modelled
+    normal is 0.
+    """
+    weekly = modelled_normal(rows).where(F.col("conso_tr").isNotNull() & F.col("region").isNotNull())
+    sums = weekly.groupBy("region", "segment", "date_debut").agg(
+        F.count(F.lit(1)).alias("n_zones"),
+        F.sum("conso_tr").alias("actual"),
+        F.sum("predicted_tn").alias("modelled_normal"),
+    )
+    rate = F.when(F.col("modelled_normal") != 0, 1 - F.col("actual") / F.col("modelled_normal"))
+    return sums.withColumn("savings_rate", rate)

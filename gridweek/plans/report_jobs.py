@@ -188,6 +188,14 @@ def label_slug(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.distinct().select("label", slug_expr(F.col("label")).alias("slug"))
 
 
+def _forecast_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current consumption with region, temperature and calendar features."""
+    zones = read_table(spark, data_dir, "delivery_zones").select("zone_id", "code_region")
+    names = regions(spark, data_dir).select("code_region", F.col("nom_region").alias("region"))
+    zone_regions = zones.join(names, "code_region").select("zone_id", "region")
+    return FC.training_rows(consumption_jobs.current(spark, data_dir), zone_regions, _weekly_clean(spark, data_dir))
+
+
 def normal_consumption_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out forecast of normal weekly consumption per zone and segment.
 
@@ -195,11 +203,9 @@ def normal_consumption_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     weeks before 2024 and predicts the normal figure of all 2024 weeks, from
     their regional mean temperature or, without one, from the calendar.
     """
-    current = consumption_jobs.current(spark, data_dir)
-    zones = read_table(spark, data_dir, "delivery_zones").select("zone_id", "code_region")
-    zone_regions = zones.join(
-        regions(spark, data_dir).select("code_region", F.col("nom_region").alias("region")),
-        "code_region",
-    ).select("zone_id", "region")
-    rows = FC.training_rows(current, zone_regions, _weekly_clean(spark, data_dir))
-    return FC.forecast_normal(rows)
+    return FC.forecast_normal(_forecast_rows(spark, data_dir))
+
+
+def temperature_adjusted_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly savings against the modelled instead of the published normal consumption."""
+    return FC.temperature_adjusted_savings(_forecast_rows(spark, data_dir))
