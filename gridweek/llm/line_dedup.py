@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridweek.llm.key_filter import split_by_keys
 from gridweek.llm.staging import staged
 
 SIMILARITY = 0.8
@@ -28,19 +29,24 @@ BLANKS = r" \t\u000b\f\r"
 LINE = ["doc_id", "line_no"]
 
 
-def line_shingles(line: str) -> Column:
-    """Hashes of a line's distinct shingles; none for fewer than five words.
+def all_shingles(line: str) -> Column:
+    """Hashes of a line's shingles, repeats included; none for fewer than five words.
 
     The words are bound to a lambda variable so that they are split only once.
     """
     return F.expr(
         f"""transform(array(split(btrim({line}, '{BLANKS}'), '[{BLANKS}]+')), words ->
-              if(size(words) < {SHINGLE_WORDS}, array(), array_distinct(transform(
+              if(size(words) < {SHINGLE_WORDS}, array(), transform(
                 sequence(1, size(words) - {SHINGLE_WORDS - 1}),
-                i -> xxhash64(slice(words, i, {SHINGLE_WORDS}))))))[0]"""
+                i -> xxhash64(slice(words, i, {SHINGLE_WORDS})))))[0]"""
     )
 
 
+def line_shingles(line: str) -> Column:
+    """The set of a line's shingle hashes."""
+    return F.array_distinct(all_shingles(line))
+
+
 def _lines(documents: DataFrame) -> DataFrame:
     texts = documents.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -48,8 +54,8 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 def _rarity(lines: DataFrame) -> DataFrame:
     """One row with the number of shingles in each hash bucket, over all lines."""
-    hashes = lines.select(F.explode_outer(line_shingles("line")).alias("shingle")).filter("shingle IS NOT NULL")
-    counts = hashes.groupBy(F.expr(f"pmod(shingle, {RARITY_BUCKETS})").alias("bucket")).count()
+    hashes = lines.select(F.explode_outer(all_shingles("line")).alias("shingle")).filter("shingle IS NOT NULL")
+    counts = hashes.groupBy(F.expr(f"shingle & {RARITY_BUCKETS - 1}").alias("bucket")).count()
     every = lines.sparkSession.range(RARITY_BUCKETS).join(counts, F.col("id") == F.col("bucket"), "left")
     ordered = every.agg(F.array_sort(F.collect_list(F.struct("id", F.coalesce("count", F.lit(0)).alias("n")))).alias("b"))
     return ordered.select(F.expr("transform(b, x -> cast(least(x.n, 32767) AS int))"))
@@ -64,7 +70,7 @@ def _measured(lines: DataFrame) -> DataFrame:
     counts = staged(_rarity(lines).toDF("counts"), "rarity")
     ordered = F.expr(
         f"""transform(array(counts), c -> sort_array(transform(shingles, s ->
-              shiftleft(cast(c[cast(pmod(s, {RARITY_BUCKETS}) AS int)] AS bigint), 48) | (s & 281474976710655))))[0]"""
+              shiftleft(cast(c[cast(s & {RARITY_BUCKETS - 1} AS int)] AS bigint), 48) | (s & 281474976710655))))[0]"""
     )
     shingled = lines.select(*LINE, line_shingles("line").alias("shingles")).withColumn("counts", counts.scalar())
     sized = shingled.select(*LINE, F.explode(F.array(ordered)).alias("tokens")).filter("size(tokens) > 0")
@@ -126,17 +132,16 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     )
     posted = searched.select(*LINE, "set_key", "members", F.posexplode("rarest").alias("place", "shingle"))
 
-    # Shingles of one line alone drop out; the others know the first line that has them.
-    by_shingle = Window.partitionBy("shingle").orderBy(*LINE)
-    head = F.first(F.struct(*LINE, "set_key", "members", "place")).over(
-        by_shingle.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    met = posted.withColumn("head", head).withColumn("followed", F.lead("doc_id").over(by_shingle).isNotNull())
-    is_head = (F.col("head.doc_id") == F.col("doc_id")) & (F.col("head.line_no") == F.col("line_no"))
-    met = staged(met.withColumn("is_head", is_head).filter("followed OR NOT is_head"), "shared-shingles")
+    # Of the lines that share a rare shingle, only those whose set differs from the first one's are of interest.
+    until_here = Window.partitionBy("shingle").orderBy(*LINE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    head = F.first(F.struct(*LINE, "set_key", "members", "place")).over(until_here)
+    met = posted.withColumn("head", head).filter("set_key <> head.set_key")
+    met = staged(met.join(equal.select(*LINE), LINE, "left_anti"), "shared-shingles")
 
-    wanted = met.select(*LINE).distinct().groupBy("doc_id").agg(F.collect_list("line_no").alias("wanted"))
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id")
+    lines = met.select(*LINE).unionByName(met.select("head.doc_id", "head.line_no")).distinct()
+    wanted = staged(lines.groupBy("doc_id").agg(F.collect_list("line_no").alias("wanted")), "wanted-lines")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = split_by_keys(texts, wanted)[0].join(wanted, "doc_id")
     chosen = texts.select(
         "doc_id",
         F.explode(
@@ -146,14 +151,13 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     sets = staged(chosen.select("doc_id", "at.line_no", line_shingles("at.line").alias("shingles")), "line-sets")
 
     # Most repeats match the first line that shares a rare shingle. Only what is left meets all earlier lines.
-    to_head = met.alias("a").filter("NOT is_head AND set_key <> head.set_key").filter(_may_match("a", "head"))
+    to_head = met.alias("a").filter(_may_match("a", "head"))
     to_head = to_head.select(
         *LINE, F.col("head.doc_id").alias("earlier_doc_id"), F.col("head.line_no").alias("earlier_line_no")
     )
     near = staged(_verified(to_head.distinct(), sets), "near-lines")
-    settled = near.select(*LINE).unionByName(equal.select(*LINE)).distinct()
-    open_lines = met.filter("NOT is_head").join(settled, LINE, "left_anti").alias("a")
-    earlier = met.filter("NOT is_head").alias("b")
+    open_lines = met.join(near.select(*LINE).distinct(), LINE, "left_anti").alias("a")
+    earlier = met.alias("b")
     order = F.expr("a.shingle = b.shingle AND struct(b.doc_id, b.line_no) < struct(a.doc_id, a.line_no)")
     others = open_lines.join(earlier, order & _may_match("a", "b")).select(
         "a.doc_id", "a.line_no", F.col("b.doc_id").alias("earlier_doc_id"), F.col("b.line_no").alias("earlier_line_no")
@@ -169,9 +173,10 @@ def drop_repeated_lines(documents: DataFrame, repeats: DataFrame) -> DataFrame:
     A document that had words and loses the last of them goes altogether;
     documents without repeats stay as they are.
     """
-    gone = repeats.groupBy("doc_id").agg(F.collect_set("line_no").alias("gone_lines"))
+    gone = staged(repeats.groupBy("doc_id").agg(F.collect_set("line_no").alias("gone_lines")), "gone-lines")
+    affected, untouched = split_by_keys(documents, gone)
     gone = gone.select(F.col("doc_id").alias("gone_doc_id"), "gone_lines")
-    both = documents.join(gone, documents["doc_id"] == gone["gone_doc_id"], "left")
+    both = affected.join(gone, affected["doc_id"] == gone["gone_doc_id"], "left")
     # A map lookup per line would be slow for long documents; set difference is not.
     rest = F.expr(
         r"""CASE WHEN gone_lines IS NULL THEN text ELSE
@@ -179,4 +184,4 @@ def drop_repeated_lines(documents: DataFrame, repeats: DataFrame) -> DataFrame:
                 array_except(sequence(0, size(l) - 1), gone_lines), i -> l[i]), '\n'))[0] END"""
     )
     kept = both.withColumn("text", rest).filter(r"gone_lines IS NULL OR text RLIKE '[^ \\t\\n\\u000b\\f\\r]'")
-    return kept.select(*documents.columns)
+    return kept.select(*documents.columns).unionByName(untouched)
