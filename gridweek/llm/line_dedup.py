@@ -91,14 +91,33 @@ def _may_match(a: str, b: str) -> Column:
     )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _line_sets(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Shingle sets of all lines that occur in ``pairs``, read from the texts again."""
+    lines = pairs.select(*LINE).unionByName(
+        pairs.select(F.col("earlier_doc_id").alias("doc_id"), F.col("earlier_line_no").alias("line_no"))
+    )
+    wanted = staged(lines.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")), "wanted-lines")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = split_by_keys(texts, wanted)[0].join(wanted, "doc_id")
+    chosen = texts.select(
+        "doc_id",
+        F.explode(
+            F.expr(r"transform(array(split(text, '\n')), l -> transform(wanted, i -> struct(i AS line_no, l[i] AS line)))[0]")
+        ).alias("at"),
+    )
+    return staged(chosen.select("doc_id", "at.line_no", line_shingles("at.line").alias("shingles")), "line-sets")
+
+
+def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """Pairs whose whole shingle sets reach the similarity."""
+    pairs = staged(pairs.distinct(), "line-pairs")
+    sets = _line_sets(documents, pairs)
     later = sets.select(*LINE, F.col("shingles").alias("own"))
     earlier = sets.select(F.col("doc_id").alias("earlier_doc_id"), F.col("line_no").alias("earlier_line_no"), "shingles")
     both = pairs.join(later, LINE).join(earlier, ["earlier_doc_id", "earlier_line_no"])
     shared = both.withColumn("common", F.size(F.array_intersect("own", "shingles")))
     alike = F.expr(f"common >= {SIMILARITY}BD * (size(own) + size(shingles) - common)")
-    return shared.filter(alike).select(*LINE, "earlier_doc_id", "earlier_line_no")
+    return staged(shared.filter(alike).select(*LINE, "earlier_doc_id", "earlier_line_no"), "near-lines")
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -123,6 +142,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         .filter(F.struct(*LINE) > F.col("first"))
         .select(*LINE, F.col("first.doc_id").alias("earlier_doc_id"), F.col("first.line_no").alias("earlier_line_no"))
     )
+    equal = staged(equal, "repeated-lines")
 
     # Hot sets enter the search below with their first line only. They are fewer than 1 / HOT_SHARE.
     total = measured.count()
@@ -138,31 +158,19 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     met = posted.withColumn("head", head).filter("set_key <> head.set_key")
     met = staged(met.join(equal.select(*LINE), LINE, "left_anti"), "shared-shingles")
 
-    lines = met.select(*LINE).unionByName(met.select("head.doc_id", "head.line_no")).distinct()
-    wanted = staged(lines.groupBy("doc_id").agg(F.collect_list("line_no").alias("wanted")), "wanted-lines")
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts = split_by_keys(texts, wanted)[0].join(wanted, "doc_id")
-    chosen = texts.select(
-        "doc_id",
-        F.explode(
-            F.expr(r"transform(array(split(text, '\n')), l -> transform(wanted, i -> struct(i AS line_no, l[i] AS line)))[0]")
-        ).alias("at"),
-    )
-    sets = staged(chosen.select("doc_id", "at.line_no", line_shingles("at.line").alias("shingles")), "line-sets")
-
     # Most repeats match the first line that shares a rare shingle. Only what is left meets all earlier lines.
     to_head = met.alias("a").filter(_may_match("a", "head"))
     to_head = to_head.select(
         *LINE, F.col("head.doc_id").alias("earlier_doc_id"), F.col("head.line_no").alias("earlier_line_no")
     )
-    near = staged(_verified(to_head.distinct(), sets), "near-lines")
+    near = _verified(to_head, documents)
     open_lines = met.join(near.select(*LINE).distinct(), LINE, "left_anti").alias("a")
     earlier = met.alias("b")
     order = F.expr("a.shingle = b.shingle AND struct(b.doc_id, b.line_no) < struct(a.doc_id, a.line_no)")
     others = open_lines.join(earlier, order & _may_match("a", "b")).select(
         "a.doc_id", "a.line_no", F.col("b.doc_id").alias("earlier_doc_id"), F.col("b.line_no").alias("earlier_line_no")
     )
-    matches = equal.unionByName(near).unionByName(_verified(others.distinct(), sets))
+    matches = equal.unionByName(near).unionByName(_verified(others, documents))
     first = matches.groupBy(*LINE).agg(F.min(F.struct("earlier_doc_id", "earlier_line_no")).alias("earlier"))
     return first.select(*LINE, "earlier.*")
 
