@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,7 +111,7 @@ def train_router(vectors: np.ndarray, seed: int = 5, steps: int = 300) -> Router
     return Router(weights, int(needed[int(LEAST_FOUND * (len(needed) - 1))]) + 1)
 
 
-def _stacked(vectors: pd.Series) -> np.ndarray:
+def _stacked(vectors: pd.Series | pa.ChunkedArray) -> np.ndarray:
     return np.stack(vectors.to_numpy()).astype(float)
 
 
@@ -166,7 +167,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 5) -> Dat
     lengths = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     usable = usable.filter(F.size("vector") == (lengths["length"] if lengths else 0))
     # At most SAMPLE vectors are learned from.
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()
+    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()
     router = train_router(_stacked(sample["vector"])) if len(sample) else Router(np.zeros((1, 1)), 1)
 
     def ranked(rows: pd.Series) -> np.ndarray:
