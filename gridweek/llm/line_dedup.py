@@ -25,7 +25,8 @@ RARITY_BUCKETS = 1 << 16
 #: A set of shingles that makes up more than this share of all lines is hot; there are fewer than 1 / share.
 HOT_SHARE = 1e-4
 
-BLANKS = r" \t\u000b\f\r"
+#: As in SQL text, where \f would be the letter f.
+BLANKS = r" \t\u000b\u000c\r"
 LINE = ["doc_id", "line_no"]
 
 

@@ -46,6 +46,18 @@ def test_same_repeats_as_brute_force(spark):
     assert all((r["earlier_doc_id"], r["earlier_line_no"]) < (r["doc_id"], r["line_no"]) for r in found)
 
 
+def test_words_end_at_blanks_and_not_at_letters(spark):
+    rows = [
+        (1, "one two three four of five"),
+        (2, "one two three four o ive"),
+        (3, "one\ftwo\vthree\tfour of\r five\f"),
+        (4, "fine one two three four off"),
+        (5, "ine one two three four o"),
+    ]
+    found = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r["doc_id"], r["earlier_doc_id"]) for r in found] == [(3, 1)]
+
+
 def test_lines_are_dropped_from_the_text(spark):
     line, other = "one two three four five six", "seven eight nine ten eleven"
     rows = [(1, f"{line}\nown"), (2, f"a\n{line}\n\n\t{line}  \nb"), (3, line), (4, None), (5, ""), (None, line), (6, other)]
