@@ -31,14 +31,15 @@ LINE = ["doc_id", "line_no"]
 
 
 def all_shingles(line: str) -> Column:
-    """Hashes of a line's shingles, repeats included; none for fewer than five words.
+    """Hashes of a line's shingles, repeats included; none for a blank line.
 
-    The words are bound to a lambda variable so that they are split only once.
+    A line of fewer than five words is one shingle. The words are bound to a
+    lambda variable so that they are split only once.
     """
     return F.expr(
         f"""transform(array(split(btrim({line}, '{BLANKS}'), '[{BLANKS}]+')), words ->
-              if(size(words) < {SHINGLE_WORDS}, array(), transform(
-                sequence(1, size(words) - {SHINGLE_WORDS - 1}),
+              if(words[0] = '', array(), transform(
+                sequence(1, greatest(size(words) - {SHINGLE_WORDS - 1}, 1)),
                 i -> xxhash64(slice(words, i, {SHINGLE_WORDS})))))[0]"""
     )
 
@@ -127,10 +128,11 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``line_no`` (from 0), ``earlier_doc_id`` and
     ``earlier_line_no``. Lines end at line feeds and are ordered by document id
     and place. Two lines match if the Jaccard similarity of their sets of
-    five-word shingles is at least 0.8; lines of fewer than five words never
-    match. An earlier line counts whether or not it is itself a repeat. Null
-    texts have no lines, documents without an id take no part, and rows that share
-    an id count as one document. Only ``doc_id`` and ``text`` are read.
+    five-word shingles is at least 0.8; a line of one to four words is a single
+    shingle, so it matches equal lines only. Blank lines never match. An earlier
+    line counts whether or not it is itself a repeat. Null texts have no lines,
+    documents without an id take no part, and rows that share an id count as one
+    document. Only ``doc_id`` and ``text`` are read.
     """
     measured = staged(_measured(_lines(documents)), "lines")
 

@@ -9,7 +9,7 @@ from gridweek.llm.line_dedup import drop_repeated_lines, repeated_lines
 
 def shingles(line):
     words = [w for w in line.replace("\t", " ").split(" ") if w]
-    return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+    return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
 
 
 def brute_force(rows):
@@ -58,6 +58,12 @@ def test_words_end_at_blanks_and_not_at_letters(spark):
     assert [(r["doc_id"], r["earlier_doc_id"]) for r in found] == [(3, 1)]
 
 
+def test_short_lines_match_equal_lines_only(spark):
+    rows = [(1, "all rights reserved\n\n \nmenu"), (2, " menu\n\nall rights\nall  rights reserved"), (3, "rights reserved all")]
+    found = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in found} == {(2, 0, 1, 3), (2, 3, 1, 0)}
+
+
 def test_lines_are_dropped_from_the_text(spark):
     line, other = "one two three four five six", "seven eight nine ten eleven"
     rows = [(1, f"{line}\nown"), (2, f"a\n{line}\n\n\t{line}  \nb"), (3, line), (4, None), (5, ""), (None, line), (6, other)]
