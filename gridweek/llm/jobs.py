@@ -88,14 +88,13 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how many lines it has, which repeat earlier ones, and of which documents."""
+    """Every document's number of lines and, for each line that matches another, its class and links.
+
+    A document without such lines has one row, in which all but ``n_lines`` is null.
+    """
     documents = read_table(spark, data_dir, "documents")
-    repeats = line_dedup.repeated_lines(documents).groupBy("doc_id").agg(
-        F.array_sort(F.collect_list("line_no")).alias("repeated_lines"),
-        F.array_sort(F.collect_set("earlier_doc_id")).alias("earlier_doc_ids"),
-    )
     counted = documents.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
-    return counted.join(repeats, "doc_id", "left")
+    return counted.join(line_dedup.line_classes(documents), "doc_id", "left")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridweek.llm.components import connected_components
 from gridweek.llm.key_filter import split_by_keys
 from gridweek.llm.staging import staged
 
@@ -119,7 +120,23 @@ def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     both = pairs.join(later, LINE).join(earlier, ["earlier_doc_id", "earlier_line_no"])
     shared = both.withColumn("common", F.size(F.array_intersect("own", "shingles")))
     alike = F.expr(f"common >= {SIMILARITY}BD * (size(own) + size(shingles) - common)")
-    return staged(shared.filter(alike).select(*LINE, "earlier_doc_id", "earlier_line_no"), "near-lines")
+    return staged(shared.filter(alike).select(*pairs.columns), "near-lines")
+
+
+def _posted(measured: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Lines by each of their rarest shingles; of hot sets, which are fewer than 1 / HOT_SHARE, only the first line."""
+    total = measured.count()
+    hot = firsts.filter(F.col("copies") > HOT_SHARE * total).select("set_key", "first")
+    searched = measured.join(F.broadcast(hot), "set_key", "left").filter(
+        F.col("first").isNull() | (F.struct(*LINE) == F.col("first"))
+    )
+    return searched.select(*LINE, "set_key", "members", F.posexplode("rarest").alias("place", "shingle"))
+
+
+def _equal_sets(measured: DataFrame) -> DataFrame:
+    """First line and number of lines of every set that several lines have."""
+    firsts = measured.groupBy("set_key").agg(F.min(F.struct(*LINE)).alias("first"), F.count("*").alias("copies"))
+    return staged(firsts.filter("copies > 1"), "equal-lines")
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -137,8 +154,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     measured = staged(_measured(_lines(documents)), "lines")
 
     # Equal sets: all but the first line of each are repeats.
-    firsts = measured.groupBy("set_key").agg(F.min(F.struct(*LINE)).alias("first"), F.count("*").alias("copies"))
-    firsts = staged(firsts.filter("copies > 1"), "equal-lines")
+    firsts = _equal_sets(measured)
     equal = (
         measured.select(*LINE, "set_key")
         .join(firsts, "set_key")
@@ -147,13 +163,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     )
     equal = staged(equal, "repeated-lines")
 
-    # Hot sets enter the search below with their first line only. They are fewer than 1 / HOT_SHARE.
-    total = measured.count()
-    hot = firsts.filter(F.col("copies") > HOT_SHARE * total).select("set_key", "first")
-    searched = measured.join(F.broadcast(hot), "set_key", "left").filter(
-        F.col("first").isNull() | (F.struct(*LINE) == F.col("first"))
-    )
-    posted = searched.select(*LINE, "set_key", "members", F.posexplode("rarest").alias("place", "shingle"))
+    posted = _posted(measured, firsts)
 
     # Of the lines that share a rare shingle, only those whose set differs from the first one's are of interest.
     until_here = Window.partitionBy("shingle").orderBy(*LINE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -178,6 +188,74 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     return first.select(*LINE, "earlier.*")
 
 
+def _set_links(posted: DataFrame, documents: DataFrame) -> DataFrame:
+    """All pairs of different sets that reach the similarity, each set given by its key and first line."""
+    # Most shingles have a single set; they are sorted out first, so that only one shuffle sees them.
+    around = Window.partitionBy("shingle")
+    several = posted.withColumn("differ", F.min("set_key").over(around) != F.max("set_key").over(around)).filter("differ")
+    shared = several.groupBy("shingle", "set_key").agg(
+        F.min(F.struct(*LINE)).alias("line"), F.min("members").alias("members"), F.min("place").alias("place")
+    )
+    shared = staged(shared, "shared-shingles")
+    order = F.expr("a.shingle = b.shingle AND b.line < a.line")
+    pairs = shared.alias("a").join(shared.alias("b"), order & _may_match("a", "b"))
+    return _verified(
+        pairs.select(
+            "a.line.*",
+            F.col("b.line.doc_id").alias("earlier_doc_id"),
+            F.col("b.line.line_no").alias("earlier_line_no"),
+            F.col("a.set_key").alias("set_key"),
+            F.col("b.set_key").alias("earlier_set_key"),
+        ),
+        documents,
+    )
+
+
+def line_classes(documents: DataFrame) -> DataFrame:
+    """Every line that matches another one, with its class and all links between different lines.
+
+    Lines match as in ``repeated_lines``. Lines with equal shingle sets are given
+    by the first of them, ``first_doc_id`` and ``first_line_no``. ``n_links`` is
+    the number of different sets that match the line's own. A class is what hangs
+    together over links, named by its first line, ``class_doc_id`` and
+    ``class_line_no``. The first line of a set has one row for each matching set
+    that begins earlier, whose first line is ``near_doc_id`` and ``near_line_no``.
+    These are null in the one row of any other line.
+    """
+    measured = staged(_measured(_lines(documents)), "lines")
+    firsts = _equal_sets(measured)
+    links = _set_links(_posted(measured, firsts), documents)
+
+    ends = links.select("set_key", F.struct(*LINE).alias("first")).unionByName(
+        links.select(
+            F.col("earlier_set_key").alias("set_key"),
+            F.struct(F.col("earlier_doc_id").alias("doc_id"), F.col("earlier_line_no").alias("line_no")).alias("first"),
+        )
+    )
+    alone = firsts.select("set_key", "first", F.lit(0).alias("link"))
+    sets = ends.withColumn("link", F.lit(1)).unionByName(alone).groupBy("set_key")
+    sets = sets.agg(F.min("first").alias("first"), F.sum("link").alias("n_links"))
+    found = connected_components(links.select(F.col("set_key").alias("a"), F.col("earlier_set_key").alias("b")))
+    sets = sets.join(found, F.col("set_key") == F.col("node"), "left")
+    sets = staged(sets.select("set_key", "first", "n_links", F.coalesce("component", "set_key").alias("root")), "line-sets")
+    classes = sets.groupBy("root").agg(F.min("first").alias("class"))
+    lines = measured.select(*LINE, "set_key").join(sets.join(classes, "root"), "set_key")
+
+    near = links.select(
+        *LINE, F.col("earlier_doc_id").alias("near_doc_id"), F.col("earlier_line_no").alias("near_line_no")
+    )
+    return lines.join(near, LINE, "left").select(
+        *LINE,
+        F.col("first.doc_id").alias("first_doc_id"),
+        F.col("first.line_no").alias("first_line_no"),
+        F.col("class.doc_id").alias("class_doc_id"),
+        F.col("class.line_no").alias("class_line_no"),
+        "n_links",
+        "near_doc_id",
+        "near_line_no",
+    )
+
+
 def drop_repeated_lines(documents: DataFrame, repeats: DataFrame) -> DataFrame:
     """The documents without the lines that ``repeats`` names, other columns as they were.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from gridweek.llm.line_dedup import drop_repeated_lines, repeated_lines
+from gridweek.llm.line_dedup import drop_repeated_lines, line_classes, repeated_lines
 
 
 def shingles(line):
@@ -46,6 +46,32 @@ def test_same_repeats_as_brute_force(spark):
     assert all((r["earlier_doc_id"], r["earlier_line_no"]) < (r["doc_id"], r["line_no"]) for r in found)
 
 
+def test_classes_and_links_as_by_brute_force(spark):
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(60)]
+    edits = [(), (0,), (59,), (0, 1, 2, 3, 4, 5), (54, 55, 56, 57, 58, 59), (0, 59), (), (30,), (0,)]
+    texts = [" ".join(f"x{i}" if i in at else w for i, w in enumerate(base)) for at in edits]
+    # The first two lines resemble the third, but not each other.
+    texts = [texts[3], texts[4], *texts, "menu", "menu", "", "a line of its own words"]
+    rows = [(i // 2, "\n".join(texts[i : i + 2])) for i in range(0, len(texts), 2)]
+    lines = {(i, n): shingles(x) for i, t in rows for n, x in enumerate(t.split("\n")) if x}
+    alike = lambda a, b: len(lines[a] & lines[b]) >= 0.8 * len(lines[a] | lines[b])
+    first = {a: min(b for b in lines if lines[a] == lines[b]) for a in lines}
+    near = {a: {b for b in set(first.values()) if b != first[a] and alike(a, b)} for a in lines}
+    assert not alike((0, 0), (0, 1)) and near[0, 0] & near[0, 1]
+    root = dict(first)
+    for _ in lines:
+        root = {a: min([root[a], *(root[b] for b in near[a]), root[first[a]]]) for a in lines}
+    wanted = set()
+    for a in lines:
+        if near[a] or sum(f == first[a] for f in first.values()) > 1:
+            earlier = [b for b in near[a] if b < a] if a == first[a] else []
+            wanted |= {(*a, *first[a], *root[a], len(near[a]), *b) for b in earlier or [(None, None)]}
+    rng.shuffle(rows)
+    got = [tuple(r) for r in line_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert len(got) == len(wanted) and set(got) == wanted
+
+
 def test_words_end_at_blanks_and_not_at_letters(spark):
     rows = [
         (1, "one two three four of five"),
