@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridweek.llm import line_dedup, mixing, packing, quality_rules, simhash
+from gridweek.llm.row_keys import with_row_keys
 from gridweek.llm.staging import staged
 from gridweek.llm.tokens import tokenizer_file
 from gridweek.sources.tables import read_table
@@ -38,15 +39,24 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, and those without an id."""
-    found = simhash.near_duplicates(docs, shingle_words=3)
-    others = found.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each near-duplicate group: that with the smallest id, one without an id only if none has any."""
+    keyed = with_row_keys(docs)
+    found = simhash.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), shingle_words=3)
+    grouped = found.select(F.col("doc_id").alias("row_key"), "component_id").join(
+        keyed.select("row_key", F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"), "row_key").alias("rank")), "row_key"
+    )
+    firsts = grouped.groupBy("component_id").agg(F.min("rank").alias("first"), F.count("*").alias("members"))
+    others = grouped.join(firsts.filter("members > 1"), "component_id").filter("row_key <> first.row_key")
+    return keyed.join(others.select("row_key"), "row_key", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as a mix of all sources by weight takes them."""
-    return _with_length(mixing.mixed_texts(docs, mixing.mix_documents(docs)))
+    keyed = with_row_keys(docs)
+    # Drawn by content: ids may be missing or repeat, and row keys change with the files.
+    drawn = keyed.withColumn("doc_id", F.xxhash64(*docs.columns))
+    mix = mixing.mix_documents(drawn, carried=("row_key",))
+    return _with_length(mixing.mixed_texts(keyed, mix, "row_key").select(*docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -112,7 +112,11 @@ def word_count(text: str) -> Column:
 
 
 def mix_documents(
-    documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), shards: int = 8, seed: int = 11
+    documents: DataFrame,
+    weights: tuple[int, ...] = (1, 2, 3),
+    shards: int = 8,
+    seed: int = 11,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """What the mix takes of every document, and the shard that gets it.
 
@@ -128,12 +132,15 @@ def mix_documents(
     ``shards`` must be a power of two. The same rows give the same mix in any
     partitioning. Null texts have no words and are never taken; nor are texts
     without words. Repeated rows are documents of their own, null ids allowed.
-    Only ``doc_id``, ``source`` and ``text`` are read.
+    Only ``doc_id``, ``source`` and ``text`` are read, and the ``carried`` columns,
+    such as a key of each row, which are returned as they are.
     """
     if shards < 1 or shards & (shards - 1):
         raise ValueError("the number of shards must be a power of two")
     sizes = staged(
-        documents.select(F.col("doc_id").cast("long").alias("doc_id"), "source", word_count("text").alias("size")),
+        documents.select(
+            F.col("doc_id").cast("long").alias("doc_id"), "source", word_count("text").alias("size"), *carried
+        ),
         "sizes",
     )
     targets = staged(_targets(sizes, weights).withColumn("goal", F.expr("cast(round(target) AS long)")), "targets")
@@ -155,7 +162,7 @@ def mix_documents(
     dealt = counted.join(shard_of, ["source_no", "block"], "left")
     mixed = dealt.withColumn("order", F.expr(_random("shard", "copy", "draw", seed)))
     return mixed.orderBy("shard", "order").select(
-        "doc_id", "source", "size", "source_size", "target", "copy", "words", "shard"
+        "doc_id", "source", "size", "source_size", "target", "copy", "words", "shard", *carried
     )
 
 
@@ -166,14 +173,15 @@ def first_words(text: str, words: str) -> Column:
     )
 
 
-def mixed_texts(documents: DataFrame, mix: DataFrame) -> DataFrame:
+def mixed_texts(documents: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
     """The documents as the mix takes them: repeated, left out, or cut at the last word.
 
-    Columns are those of ``documents``, whose ids must not repeat.
+    Columns are those of ``documents``. Both tables have the column ``key``, of
+    which every document must have a value of its own.
     """
     taken = mix.filter("words > 0").select(
-        F.col("doc_id").alias("mixed_id"), "words", (F.col("words") < F.col("size")).alias("is_cut")
+        F.col(key).alias("mixed_key"), "words", (F.col("words") < F.col("size")).alias("is_cut")
     )
-    both = documents.join(taken, documents["doc_id"] == taken["mixed_id"])
+    both = documents.join(taken, documents[key] == taken["mixed_key"])
     text = F.when(F.col("is_cut"), first_words("text", "words")).otherwise(F.col("text"))
     return both.withColumn("text", text).select(*documents.columns)

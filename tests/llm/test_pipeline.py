@@ -49,6 +49,20 @@ def test_stages_build_on_each_other(spark, folder):
     assert packed.select("doc_id").distinct().count() == len(mixed)
 
 
+def test_rows_count_on_their_own_whatever_their_ids(spark):
+    rng = random.Random(7)
+    fresh = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(50))
+    a, b, c, d = (fresh() for _ in range(4))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, d), (None, d), (None, b)]
+    path = new_work_dir(spark, "pipeline-test")
+    spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in rows], SCHEMA).write.parquet(path)
+    near = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(path), path)
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in near.collect()) == [(0, d), (1, a), (2, b), (3, c)]
+    # A single source is taken once, as it is.
+    mixed = corpus_pipeline.mix_sources(spark, spark.read.parquet(path), path)
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in mixed.collect()) == sorted((i or 0, t) for i, t in rows)
+
+
 def test_whole_run_on_odd_and_empty_tables(spark, folder):
     assert corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd")).count() > 0
     path = new_work_dir(spark, "pipeline-test")
