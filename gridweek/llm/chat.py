@@ -26,8 +26,10 @@ ROLES = ("system", "user", "assistant")
 #: States: nothing said yet, or the role of the last turn.
 START, SYSTEM, USER, ASSISTANT = range(4)
 MERGE, INSERT, RELABEL = 1, 3, 4
-#: Turn numbers that one run spans.
+#: Turns in a run, at most.
 RUN = 512
+#: Characters of a text by which turns alike in all else are dealt out.
+DEALT_CHARS = 256
 TURN_MARK, END_MARK = "<|{role}|>\n", "<|end|>\n"
 
 #: (state before, state after) -> (roles of empty turns inserted, merged); what is missing is not allowed.
@@ -168,7 +170,7 @@ RENDERED = pa.schema(
 
 
 def _cost_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = ((*key, run_costs([role_state(role) for role, _ in turns])) for key, turns in _groups(batches, 2))
+    rows = ((*key, run_costs([role_state(role) for (role,) in turns])) for key, turns in _groups(batches, 2))
     return _batches(rows, COSTS)
 
 
@@ -192,6 +194,32 @@ def _rendered_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     return _batches(rows(), RENDERED)
 
 
+def _in_runs(turns: DataFrame) -> DataFrame:
+    """Distinct turns with ``place``, which rises in their order, and ``run``, which counts every 512 of a conversation.
+
+    Turns are sorted in ranges that may cut a conversation anywhere. How many of
+    its turns lie in the ranges before tells where its runs begin. Only long
+    conversations need this, of which there are fewer than one for every run.
+    """
+    order = ["conv_id", "turn", "role", "text"]
+    dealt = turns.repartitionByRange(*order[:3], F.left("text", F.lit(DEALT_CHARS))).sortWithinPartitions(*order)
+    # The id's high bits are the range, its low 33 bits the place there.
+    placed = staged(dealt.withColumn("place", F.monotonically_increasing_id()), "turns")
+    parts = placed.groupBy("conv_id", F.expr("shiftright(place, 33)").alias("range")).agg(
+        F.count("*").alias("members"), F.min("place").alias("begins")
+    )
+    within = "PARTITION BY conv_id"
+    parts = parts.selectExpr(
+        "conv_id AS long_id",
+        "range",
+        f"sum(members) OVER ({within} ORDER BY range) - members - begins AS shift",
+        f"sum(members) OVER ({within}) AS turns",
+    )
+    parts = F.broadcast(staged(parts.filter(f"turns > {RUN}").drop("turns"), "long-conversations"))
+    both = placed.join(parts, F.expr("conv_id <=> long_id AND shiftright(place, 33) = range"), "left")
+    return both.select(*order, "place", F.expr(f"coalesce((place + shift) div {RUN}, 0L)").alias("run"))
+
+
 def format_conversations(conversations: DataFrame) -> DataFrame:
     """Render every conversation with legal roles at the least cost of repair.
 
@@ -208,14 +236,14 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     turns = conversations.select(
         F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), "role", "text"
     ).distinct()
-    turns = staged(turns.withColumn("run", F.coalesce(F.expr(f"turn div {RUN}"), F.lit(-(1 << 40)))), "turns")
+    turns = _in_runs(turns)
 
     def by_run(rows: DataFrame) -> DataFrame:
-        return rows.repartition("conv_id", "run").sortWithinPartitions("conv_id", "run", "turn", "role", "text")
+        return rows.repartition("conv_id", "run").sortWithinPartitions("conv_id", "run", "place")
 
     costs = (
-        by_run(turns)
-        .select("conv_id", "run", "role", "text")
+        by_run(turns.select("conv_id", "run", "place", "role"))
+        .select("conv_id", "run", "role")
         .mapInArrow(_cost_rows, "conv_id long, run long, costs array<int>")
     )
     around = (
@@ -223,8 +251,8 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
         .sortWithinPartitions("conv_id", "run")
         .mapInArrow(_state_rows, "conv_id long, run long, place int, n_runs int, before int, after int")
     )
-    around = staged(around, "run-states").withColumnsRenamed({"conv_id": "of", "run": "of_run"})
+    around = staged(around, "run-states").withColumnsRenamed({"conv_id": "of", "run": "of_run", "place": "run_place"})
     known = by_run(turns.join(around, F.expr("conv_id <=> of AND run = of_run")))
-    return known.select("conv_id", "run", "place", "n_runs", "before", "after", "role", "text").mapInArrow(
+    return known.select("conv_id", "run", "run_place", "n_runs", "before", "after", "role", "text").mapInArrow(
         _rendered_rows, "conv_id long, run int, n_runs int, n_turns int, repair_cost int, rendered string"
     )

@@ -74,3 +74,21 @@ def test_conversations_in_spark(spark):
     assert texts[4] == show(*(("user" if i % 2 == 0 else "assistant", f"turn{i}") for i in range(1500)))
     assert [r["n_runs"] for r in got if r["conv_id"] == 4] == [3, 3, 3]
     assert chat.format_conversations(frame.limit(0)).count() == 0
+
+
+def test_runs_are_bounded_whatever_the_turn_numbers(spark):
+    rows = [(None, None, "user", f"q{i:04}") for i in range(1100)]
+    rows += [(7, i % 2, ("user", "assistant")[i % 2], f"t{i:04}") for i in range(1400)]
+    rows += [(i, 0, "user", "hi") for i in range(100, 700)]
+    got = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    by_id = {}
+    for r in sorted(got, key=lambda r: r["run"]):
+        by_id.setdefault(r["conv_id"], []).append(r)
+    assert [r["n_turns"] for r in by_id[None]] == [512, 512, 76]
+    assert [r["n_turns"] for r in by_id[7]] == [512, 512, 376]
+    assert len(got) == 606
+    whole = "".join(r["rendered"] for r in by_id[None])
+    assert whole == "<|user|>\n" + "\n".join(f"q{i:04}" for i in range(1100)) + "<|end|>\n<|assistant|>\n<|end|>\n"
+    turns = [f"t{i:04}" for i in [*range(0, 1400, 2), *range(1, 1400, 2)]]
+    whole = "".join(r["rendered"] for r in by_id[7])
+    assert [whole.index(t) for t in turns] == sorted(whole.index(t) for t in turns)
