@@ -56,7 +56,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     # Drawn by content: ids may be missing or repeat, and row keys change with the files.
     drawn = keyed.withColumn("doc_id", F.xxhash64(*docs.columns))
     mix = mixing.mix_documents(drawn, carried=("row_key",))
-    return _with_length(mixing.mixed_texts(keyed, mix, "row_key").select(*docs.columns))
+    return mixing.mixed_texts(keyed, mix, "row_key").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -166,22 +166,13 @@ def mix_documents(
     )
 
 
-def first_words(text: str, words: str) -> Column:
-    """A text up to the end of its n-th word."""
-    return F.expr(
-        rf"""array_join(slice(split({text}, '(?<=[^\\x20\\x09-\\x0D])(?=[\\x20\\x09-\\x0D])'), 1, cast({words} AS int)), '')"""
-    )
-
-
 def mixed_texts(documents: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The documents as the mix takes them: repeated, left out, or cut at the last word.
+    """The documents as the mix takes them: once, repeatedly or not at all, and always whole.
 
-    Columns are those of ``documents``. Both tables have the column ``key``, of
-    which every document must have a value of its own.
+    The one document at which a source's target is reached is taken whole if
+    that comes as near to the target as leaving it out. Columns are those of
+    ``documents``. Both tables have the column ``key``, of which every document
+    must have a value of its own.
     """
-    taken = mix.filter("words > 0").select(
-        F.col(key).alias("mixed_key"), "words", (F.col("words") < F.col("size")).alias("is_cut")
-    )
-    both = documents.join(taken, documents[key] == taken["mixed_key"])
-    text = F.when(F.col("is_cut"), first_words("text", "words")).otherwise(F.col("text"))
-    return both.withColumn("text", text).select(*documents.columns)
+    taken = mix.filter("words > 0 AND 2 * words >= size").select(F.col(key).alias("mixed_key"))
+    return documents.join(taken, documents[key] == taken["mixed_key"]).select(*documents.columns)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-import re
 from collections import Counter
 
 import pytest
@@ -74,15 +73,22 @@ def test_shards_get_even_parts_of_every_source(spark):
 def test_texts_follow_the_mix(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string, size string")
     mix = mix_documents(docs, shards=2)
-    wanted = Counter((r["doc_id"], r["words"]) for r in mix.collect() if r["words"])
+    taken = mix.filter("words > 0").collect()
+    wanted = Counter(r["doc_id"] for r in taken if r["size"] - r["words"] <= r["words"])
+    assert any(r["words"] < r["size"] for r in taken)
     out = mixed_texts(docs, mix)
     assert out.columns == docs.columns
     texts = {r[0]: r[2] for r in rows}
-    got = Counter()
-    for r in out.collect():
-        assert texts[r["doc_id"]].startswith(r["text"])
-        got[r["doc_id"], len(re.findall(r"\S+", r["text"]))] += 1
-    assert got == wanted
+    got = out.collect()
+    assert all(r["text"] == texts[r["doc_id"]] for r in got)
+    assert Counter(r["doc_id"] for r in got) == wanted
+
+
+def test_the_last_document_is_taken_whole_or_not_at_all(spark):
+    text = "one two three four"
+    docs = spark.createDataFrame([(1, "a", text), (2, "a", text), (3, "a", text)], "doc_id long, source string, text string")
+    mix = spark.createDataFrame([(1, 4, 4), (2, 4, 2), (3, 4, 1)], "doc_id long, size long, words long")
+    assert sorted((r["doc_id"], r["text"]) for r in mixed_texts(docs, mix).collect()) == [(1, text), (2, text)]
 
 
 def test_empty_and_wordless_tables(spark):
