@@ -15,13 +15,17 @@ from gridweek.llm import (
     quality_rules,
     sharding,
     simhash,
+    token_alignment,
     token_files,
+    whitening,
 )
 from gridweek.llm.tokens import tokenizer_file
 from gridweek.session import new_work_dir
 from gridweek.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,3 +130,14 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other embeddings of every fiftieth one."""
     return neighbours.nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, count=5)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 32 whitened components of every embedding."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"), components=32)
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer line up in every document."""
+    documents = read_table(spark, data_dir, "documents")
+    return token_alignment.align_tokenizers(documents, tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_TOKENIZER))
