@@ -15,6 +15,7 @@ from gridweek.llm import (
     quality_rules,
     sharding,
     simhash,
+    suffix_dedup,
     token_alignment,
     token_files,
     whitening,
@@ -141,3 +142,16 @@ def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a SentencePiece tokenizer line up in every document."""
     documents = read_table(spark, data_dir, "documents")
     return token_alignment.align_tokenizers(documents, tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_TOKENIZER))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses if all 400-byte strings that occur more than once are cut out."""
+    found = suffix_dedup.cut_repeats(read_table(spark, data_dir, "documents"), length=400)
+    removed = F.expr("aggregate(removed, 0L, (n, r) -> n + r.stop - r.start)")
+    return found.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

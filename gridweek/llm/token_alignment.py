@@ -30,6 +30,8 @@ from gridweek.llm.staging import staged
 #: Pieces of text that a worker process remembers before it starts anew, and their greatest length.
 PIECE_LIMIT = 400_000
 PIECE_LENGTH = 64
+#: Texts whose new pieces are encoded at once; the tokenizers' own results take much memory.
+TEXTS = 256
 CODE = np.dtype("<u4")
 
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links binary"
@@ -150,7 +152,7 @@ def aligned_tokens(documents: DataFrame, path_a: str, path_b: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = token_pair(path_a, path_b)
-        for batch in batches:
+        for batch in (b.slice(i, TEXTS) for b in batches for i in range(0, b.num_rows, TEXTS)):
             texts = [_text(t.as_py()) for t in batch.column(1).cast(pa.large_binary())]
             rows = []
             for found in pair.align(texts):
@@ -158,9 +160,8 @@ def aligned_tokens(documents: DataFrame, path_a: str, path_b: str) -> DataFrame:
                 joined, digest = b"".join(links), hashlib.sha256(";".join(groups).encode()).hexdigest() if found else ""
                 rows.append((sum(n_a), sum(n_b), len(joined) // CODE.itemsize, digest, joined))
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
-            columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)] if rows else []
-            if columns:
-                yield pa.record_batch([batch.column(0), *columns], ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
+            columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
+            yield pa.record_batch([batch.column(0), *columns], ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, ALIGNED)
 
