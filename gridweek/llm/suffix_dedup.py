@@ -39,7 +39,10 @@ CHUNK = 1 << 21
 BUCKET = 1 << 21
 #: Below this size, quicksort leaves a part to a plain sort.
 SMALL = 1 << 12
+#: Suffixes that a task hands on at once.
+ROWS = 1 << 16
 
+#: Two tokens, the text's key, and the starts that a suffix stands for: the first one times REACH plus how many follow.
 SUFFIX = "first long, second long, row_key long, span long"
 NAMES = ["first", "second", "row_key", "span"]
 
@@ -65,15 +68,10 @@ def anchored(text: bytes, length: int) -> Iterator[tuple[int, int, int]]:
         yield from zip(*((begin + x).tolist() for x in (places[firsts], firsts, lasts)), strict=True)
 
 
-def _span(first: int, last: int) -> int:
-    """Starts ``first`` to ``last`` as one number."""
-    return first * REACH + last - first
-
-
-def _suffixes(rows: list[tuple[int, int, int, int]]) -> pa.RecordBatch:
-    tokens, places = np.array([r[:2] for r in rows], np.uint64), np.array([r[2:] for r in rows], np.int64)
-    columns = [*tokens.reshape(-1, 2).T.view(np.int64), *places.reshape(-1, 2).T]
-    return pa.record_batch([pa.array(np.ascontiguousarray(c)) for c in columns], NAMES)
+def _suffixes(*columns: list[int]) -> pa.RecordBatch:
+    kinds = (np.uint64, np.uint64, np.int64, np.int64)
+    arrays = [np.fromiter(c, k, len(c)).view(np.int64) for c, k in zip(columns, kinds, strict=True)]
+    return pa.record_batch([pa.array(a) for a in arrays], NAMES)
 
 
 def anchor_suffixes(texts: DataFrame, length: int) -> DataFrame:
@@ -82,16 +80,18 @@ def anchor_suffixes(texts: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            shared, own, keys, spans = rows = [], [], [], []
             for key, value in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary()), strict=True):
-                text = value.as_py() or b""
+                text = value.as_py()
                 for at, first, last in anchored(text, length):
-                    own = digest(text[first : last + length], at - first)
-                    rows.append((digest(text[at : at + common]), own, key, _span(first, last)))
-                    if len(rows) >= SMALL * 16:
-                        yield _suffixes(rows)
-                        rows = []
-            yield _suffixes(rows)
+                    shared.append(digest(text[at : at + common]))
+                    own.append(digest(text[first : last + length], at - first))
+                    keys.append(key)
+                    spans.append(first * REACH + last - first)
+                if len(keys) >= ROWS:
+                    yield _suffixes(*rows)
+                    shared, own, keys, spans = rows = [], [], [], []
+            yield _suffixes(*rows)
 
     return texts.select("row_key", "text").mapInArrow(run, SUFFIX)
 
@@ -102,17 +102,21 @@ def all_suffixes(texts: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            heads, tails, keys, spans = rows = [], [], [], []
             texts = batch.column(1).cast(pa.large_binary())
-            for key, value, spans in zip(batch.column(0).to_pylist(), texts, batch.column(2), strict=True):
+            for key, value, unclear in zip(batch.column(0).to_pylist(), texts, batch.column(2).to_pylist(), strict=True):
                 text = value.as_py()
-                for first, more in zip(*np.divmod(spans.values.to_numpy(), REACH), strict=True):
-                    for i in range(int(first), int(first + more) + 1):
-                        rows.append((digest(text[i : i + half]), digest(text[i + half : i + length]), key, _span(i, i)))
-                    if len(rows) >= SMALL * 16:
-                        yield _suffixes(rows)
-                        rows = []
-            yield _suffixes(rows)
+                for span in unclear:
+                    first, more = divmod(span, REACH)
+                    starts = range(first, first + more + 1)
+                    heads += [digest(text[i : i + half]) for i in starts]
+                    tails += [digest(text[i + half : i + length]) for i in starts]
+                    keys += [key] * len(starts)
+                    spans += [i * REACH for i in starts]
+                if len(keys) >= ROWS:
+                    yield _suffixes(*rows)
+                    heads, tails, keys, spans = rows = [], [], [], []
+            yield _suffixes(*rows)
 
     return texts.select("row_key", "text", "spans").mapInArrow(run, SUFFIX)
 
@@ -160,7 +164,7 @@ def shared_tokens(suffixes: DataFrame, count: int) -> DataFrame:
         tokens = [pa.array(k[kept], mask=~end[kept]) for k in keys[:2]]
         columns = [keys[2][kept], keys[3][kept], shared[:-1][kept], shared[1:][kept], bucket, places[kept]]
         names = ["row_key", "span", "before", "after", "bucket", "place", "first", "second"]
-        yield from pa.table([*map(pa.array, columns), *tokens], names).to_batches(SMALL * 16)
+        yield from pa.table([*map(pa.array, columns), *tokens], names).to_batches(ROWS)
 
     buckets = max(suffixes.sparkSession.sparkContext.defaultParallelism, -(-count // BUCKET))
     ranged = suffixes.repartitionByRange(buckets, *NAMES)
