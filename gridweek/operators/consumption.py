@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +24,9 @@ ACTUAL = "conso_lissee_tr_ref"
 NORMAL = "conso_lissee_tn_ref"
 SEGMENT_TEXT = "segment_client"
 
+#: Week numbers that a season tells apart.
+WEEK_NUMBERS = 52
+
 # Input columns of the below-normal query, by role.
 DEFAULT_COLUMNS = {
     "segment": SEGMENT_TEXT,
@@ -160,8 +165,8 @@ def latest_revision(df: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_key(keyed: DataFrame) -> DataFrame:
-    """Per zone, segment and week the latest publication of rows with a ``segment``.
+def latest_per_key(keyed: DataFrame, *batch: str) -> DataFrame:
+    """Per zone, segment and week the latest publication of rows with a ``segment``, within each ``batch`` if given.
 
     Ordered by publication time, then by the row itself (null lowest), the
     same tie rule as :func:`publications`. One aggregation with partial
@@ -175,8 +180,8 @@ def latest_per_key(keyed: DataFrame) -> DataFrame:
         F.col(NORMAL).alias("conso_tn"),
         F.col("nb_points_soutirage"),
     )
-    agg = keyed.groupBy("zone_id", "segment", "date_debut").agg(F.max(ranked).alias("r"))
-    return agg.select(*[F.col(c) if c in ("zone_id", "segment", "date_debut") else F.col(f"r.{c}").alias(c) for c in CURRENT_COLUMNS])
+    agg = keyed.groupBy("zone_id", "segment", "date_debut", *batch).agg(F.max(ranked).alias("r"))
+    return agg.select(*batch, *[F.col(c) if c in ("zone_id", "segment", "date_debut") else F.col(f"r.{c}").alias(c) for c in CURRENT_COLUMNS])
 
 
 # Ordering of current-state rows when resolving a change log: publication
@@ -484,3 +489,101 @@ def revision_drift(df: DataFrame) -> DataFrame:
         F.avg("change").alias("mean_change"),
         F.max(F.abs(F.col("change"))).alias("max_abs_change"),
     )
+
+
+def state_diff(df: DataFrame, old: str, new: str) -> DataFrame:
+    """What changed between the states published before two times (UTC).
+
+    Each key's version in both states comes from the same aggregation, so the
+    table is read and shuffled once. ``change`` is ``added``, ``lost`` or
+    ``revised``; figures that were published again unchanged give no row.
+    """
+    values = {"tr": "conso_tr", "tn": "conso_tn", "points": "nb_points_soutirage"}
+    times = {"old": F.lit(f"{old}Z").cast("timestamp"), "new": F.lit(f"{new}Z").cast("timestamp")}
+    published = F.col("date_publication")
+    rows = publications(df.where(published < F.greatest(*times.values())))
+    states = rows.groupBy("zone_id", "segment", "date_debut").agg(
+        *(F.max_by("row", F.when(published < time, published)).alias(name) for name, time in times.items())
+    )
+    same = F.lit(True)
+    for value in values.values():
+        same &= F.col(f"old.{value}").eqNullSafe(F.col(f"new.{value}"))
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "lost").otherwise("revised")
+    return states.where((F.isnull("old") != F.isnull("new")) | ~same).select(
+        "zone_id",
+        "segment",
+        "date_debut",
+        change.alias("change"),
+        *(F.col(f"{state}.{value}").alias(f"{name}_{state}") for name, value in values.items() for state in times),
+    )
+
+
+def change_breakdown(current: DataFrame, zones: DataFrame, regions: DataFrame) -> DataFrame:
+    """Why yearly consumption changed: metering points, normal demand or saving.
+
+    Every figure is set against that of the same zone and segment 364 days
+    earlier, found with a window instead of a join. The three effects add up to
+    the change. Pairs without metering points on either side are left out.
+    """
+    figure = F.struct(
+        F.col("conso_tr").alias("tr"), F.col("conso_tn").alias("tn"), F.col("nb_points_soutirage").alias("points")
+    )
+    year_before = Window.partitionBy("zone_id", "segment").orderBy(F.unix_date("date_debut")).rangeBetween(-364, -364)
+    both = current.where(F.col("conso_tr").isNotNull() & F.col("conso_tn").isNotNull())
+    pairs = both.select(
+        "zone_id", "segment", iso_year("date_debut").alias("annee"), figure.alias("b"), F.first(figure).over(year_before).alias("a")
+    ).where("a.points > 0 AND b.points > 0")
+    growth = "(b.points / a.points)"
+    sums = {
+        "previous": "a.tr",
+        "actual": "b.tr",
+        "change": "b.tr - a.tr",
+        "points_effect": f"({growth} - 1) * a.tr",
+        "normal_effect": f"b.tn - {growth} * a.tn",
+        "saving_effect": f"(b.tr - b.tn) - {growth} * (a.tr - a.tn)",
+    }
+    return with_zone_region(pairs, zones, regions).groupBy("region", "segment", "annee").agg(
+        F.count("*").alias("n_pairs"), *(F.sum(F.expr(e)).alias(name) for name, e in sums.items())
+    )
+
+
+def _split_series(weeks: np.ndarray, values: np.ndarray, season: np.ndarray, stiffness: float) -> np.ndarray:
+    """Trend at every week given and season of every week number, by penalised least squares."""
+    n = int(weeks.max()) + 1
+    bend = np.diff(np.eye(n), 2, axis=0)
+    # The last week number's season is what makes all of them add up to 0.
+    seasons = np.vstack([np.eye(WEEK_NUMBERS - 1), -np.ones(WEEK_NUMBERS - 1)])[season]
+    design = np.hstack([np.eye(n)[weeks], seasons])
+    normal = design.T @ design
+    normal[:n, :n] += stiffness * bend.T @ bend
+    found = np.linalg.solve(normal, design.T @ values)
+    return np.stack([found[:n][weeks], seasons @ found[n:]])
+
+
+def seasonal_trend_split(current: DataFrame, stiffness: float = 100_000.0) -> DataFrame:
+    """Split every zone's and segment's actual consumption into trend, season and rest.
+
+    The split has the least sum of squared rests plus ``stiffness`` times the
+    squared second differences of the weekly trend. The season has one value per
+    ISO week number (53 counts as 52), adding up to 0. A series is solved on its own,
+    at one value a week a small system. Series with under two years of values, or
+    none for some week number, are left out.
+    """
+    series = ["zone_id", "segment"]
+    rows = current.where(F.col("conso_tr").isNotNull() & F.col("date_debut").isNotNull()).select(
+        *series, "date_debut", "conso_tr", F.least(iso_week("date_debut"), F.lit(WEEK_NUMBERS)).alias("number")
+    )
+    whole = Window.partitionBy(*series)
+    enough = rows.select("*", F.count("*").over(whole).alias("n"), F.size(F.collect_set("number").over(whole)).alias("numbers"))
+    enough = enough.where((F.col("n") >= 2 * WEEK_NUMBERS) & (F.col("numbers") == WEEK_NUMBERS))
+
+    def split(group: pd.DataFrame) -> pd.DataFrame:
+        days = pd.to_datetime(group["date_debut"])
+        weeks = ((days - days.min()).dt.days // 7).to_numpy()
+        values = group["conso_tr"].to_numpy()
+        trend, season = _split_series(weeks, values, group["number"].to_numpy() - 1, stiffness)
+        return group[[*series, "date_debut", "conso_tr"]].assign(trend=trend, season=season, rest=values - trend - season)
+
+    return enough.groupBy(*series).applyInPandas(
+        split, "zone_id long, segment string, date_debut date, conso_tr double, trend double, season double, rest double"
+    )

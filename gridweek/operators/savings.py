@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridweek.functions.timestamps import iso_year
+from gridweek.functions.timestamps import iso_year, utc_date
 from gridweek.operators.consumption import publications, with_zone_region
 
 
@@ -59,21 +59,21 @@ def savings_onset(rates: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
 
 
 def rate_vintages(weekly: DataFrame) -> DataFrame:
-    """Yearly savings rate per segment as it was known at the end of each publication month.
+    """Yearly savings rate per segment as it was known at the end of each publication month (UTC).
 
     A version counts from the month it was published until the month of the next
     one. Its figures are added in the first and taken off in the second, and a
     running sum over the months gives every vintage, without a copy of the data
     for each. Versions with a null measure add nothing, but end the one before.
     """
-    spans = publications(weekly).selectExpr(
+    month = F.trunc(utc_date(F.col("date_publication")), "month")
+    spans = publications(weekly).withColumn("month", month).selectExpr(
         "segment",
         "date_debut",
         "row.conso_tr AS actual",
         "row.conso_tn AS normal",
-        "to_date(date_trunc('month', date_publication)) AS first_month",
-        """to_date(date_trunc('month', lead(date_publication) OVER (
-             PARTITION BY zone_id, segment, date_debut ORDER BY date_publication))) AS next_month""",
+        "month AS first_month",
+        "lead(month) OVER (PARTITION BY zone_id, segment, date_debut ORDER BY date_publication) AS next_month",
     )
     counted = spans.where("actual IS NOT NULL AND normal IS NOT NULL").withColumn("year", iso_year("date_debut"))
     changes = counted.selectExpr(
@@ -89,10 +89,8 @@ def rate_vintages(weekly: DataFrame) -> DataFrame:
         *(F.sum(F.expr(f"cast({c} AS decimal(28, 9)) * at.sign")).alias(c) for c in ("actual", "normal")),
     )
     # The months hang on each segment and year as an array: a few thousand rows at any size of the data.
-    span = weekly.agg(F.min("date_publication").alias("first"), F.max("date_publication").alias("last")).first()
-    months = F.sequence(
-        *(F.to_date(F.date_trunc("month", F.lit(t))) for t in span), F.expr("INTERVAL 1 MONTH")
-    )
+    span = weekly.agg(F.min(month).alias("first"), F.max(month).alias("last")).first()
+    months = F.sequence(*(F.lit(day).cast("date") for day in span), F.expr("INTERVAL 1 MONTH"))
     grid = monthly.select("segment", "year").distinct().withColumn("vintage", F.explode(months))
     until_here = "OVER (PARTITION BY segment, year ORDER BY vintage)"
     states = (

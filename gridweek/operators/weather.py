@@ -9,6 +9,8 @@ repeats, corrections sent later and bad time text.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +37,7 @@ STATION = "id_omm_station"
 PERIOD_FIRST_MONDAY = dt.date(2019, 1, 7)
 PERIOD_LAST_MONDAY = dt.date(2024, 12, 23)
 HOURS_PER_WEEK = 168
+EARTH_KM = 6371.0
 
 
 def with_obs_time(obs: DataFrame, time_col: str = TIME_TEXT) -> DataFrame:
@@ -447,3 +450,58 @@ def classify_observations(obs: DataFrame, stations: DataFrame) -> DataFrame:
         .when(F.col("_known_station").isNull(), "unknown_station")
     )
     return rows.withColumn("reason", reason).drop("_known_station")
+
+
+def near_stations(stations: DataFrame, count: int = 5, within_km: float = 150.0) -> DataFrame:
+    """Up to ``count`` nearest other stations of each station within a distance.
+
+    Positions become points on the unit sphere, cut into cubes as wide as the
+    distance. Only stations of neighbouring cubes are compared, near the poles and
+    the date line, too. Columns: station_id, neighbour_id.
+    """
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    points = stations.select(
+        F.col(STATION).alias("id"),
+        F.array(F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)).alias("at"),
+    ).where("forall(at, x -> x IS NOT NULL)")
+    chord = 2 * math.sin(min(within_km / EARTH_KM, math.pi) / 2)
+    cube = F.transform("at", lambda x: F.floor(x / F.lit(chord)))
+    around = F.array(*(F.array(*map(F.lit, step)) for step in itertools.product((-1, 0, 1), repeat=3)))
+    own = points.withColumn("step", F.explode(around)).withColumn("cube", F.zip_with(cube, "step", lambda a, b: a + b))
+    other = points.select(F.col("id").alias("neighbour_id"), F.col("at").alias("there"), cube.alias("cube"))
+    apart = F.aggregate(F.zip_with("at", "there", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda n, x: n + x)
+    km = 2 * EARTH_KM * F.asin(F.least(F.sqrt(apart) / 2, F.lit(1.0)))
+    pairs = own.join(other, "cube").where(F.col("id") != F.col("neighbour_id")).withColumn("km", km)
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("km", "neighbour_id"))
+    nearest = pairs.where(F.col("km") <= within_km).withColumn("rank", rank).where(F.col("rank") <= count)
+    return nearest.select(F.col("id").alias("station_id"), "neighbour_id")
+
+
+def neighbour_check(readings: DataFrame, stations: DataFrame, limit: float = 12.0) -> DataFrame:
+    """Readings that disagree with what nearby stations report at the same time.
+
+    ``readings`` has station_id, obs_time and temperature, one row per station and
+    time, and is read several times. From each difference to a neighbour the
+    pair's usual difference, its median over all common times, is taken off; the
+    median of what is left is the reading's ``deviation``. It is suspect if at
+    least two neighbours have a reading and it lies over ``limit`` degrees off.
+    """
+    known = readings.where(F.col("temperature").isNotNull()).join(
+        stations.select(F.col(STATION).alias("station_id")), "station_id", "left_semi"
+    )
+    others = known.select(F.col("station_id").alias("neighbour_id"), "obs_time", F.col("temperature").alias("there"))
+    pairs = known.join(near_stations(stations), "station_id").join(others, ["neighbour_id", "obs_time"])
+    pairs = pairs.withColumn("apart", F.col("temperature") - F.col("there"))
+    usual = pairs.groupBy("station_id", "neighbour_id").agg(F.median("apart").alias("usual"))
+    compared = pairs.join(usual, ["station_id", "neighbour_id"]).groupBy("station_id", "obs_time").agg(
+        F.count("*").alias("n"), F.round(F.median(F.col("apart") - F.col("usual")), 3).alias("deviation")
+    )
+    off = (F.col("n") >= 2) & (F.abs("deviation") > limit)
+    return known.join(compared, ["station_id", "obs_time"], "left").select(
+        "station_id",
+        "obs_time",
+        "temperature",
+        F.coalesce("n", F.lit(0)).alias("n_neighbours"),
+        "deviation",
+        F.coalesce(off, F.lit(False)).alias("is_suspect"),
+    )

@@ -220,3 +220,21 @@ def savings_onset(spark: SparkSession, data_dir: str) -> DataFrame:
 def savings_rate_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly savings rate per segment as known at the end of every publication month."""
     return S.rate_vintages(weekly(spark, data_dir))
+
+
+def published_state_diff(
+    spark: SparkSession, data_dir: str, old: str = "2024-07-01 00:00:00", new: str = "2024-10-01 00:00:00"
+) -> DataFrame:
+    """Figures added, revised or lost between the states published before two times (UTC)."""
+    return C.state_diff(weekly(spark, data_dir), old, new)
+
+
+def consumption_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly change of consumption by cause: metering points, normal demand, saving."""
+    zones, regions = read_table(spark, data_dir, "delivery_zones"), read_table(spark, data_dir, "geo_regions")
+    return C.change_breakdown(current(spark, data_dir), zones, regions)
+
+
+def seasonal_trend_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend, season and rest of every zone's weekly consumption."""
+    return C.seasonal_trend_split(current(spark, data_dir))

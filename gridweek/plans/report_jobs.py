@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from gridweek.functions.labels import label_slug as slug_expr
 from gridweek.operators import forecast as FC
 from gridweek.operators import regional as R
 from gridweek.operators import weather as W
-from gridweek.operators.relational import publish
+from gridweek.operators.relational import publish, quote
 from gridweek.plans import consumption_jobs
 from gridweek.plans.catalog import run_sql
 from gridweek.sources.jdbc import DEFAULT_TABLE, write_jdbc
@@ -31,6 +33,39 @@ def regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "geo_regions")
 
 
+def configured_report(
+    load: DataFrame, obs: DataFrame, settings: Mapping[str, str | None], *, region: str, category: str
+) -> DataFrame:
+    """Consumption of one region and category with its weather, as settings say.
+
+    ``time_column``, ``region_column`` and ``temperature_column`` name the
+    weather columns. ``weather_sql`` replaces the weekly mean temperature: it reads
+    view ``meteo_raw``, the observations with ``obs_time``. ``report_sql`` replaces
+    the report: it reads views ``regional_consumption`` and ``meteo_agg``, the
+    result of the former. Both may use the bound parameters ``:region`` and
+    ``:categorie``; leftover ``${...}`` placeholders raise. What is missing or
+    blank keeps its default.
+    """
+    spark = load.sparkSession
+    given = {name: value for name, value in settings.items() if value and value.strip()}
+    columns = {
+        "time_col": given.get("time_column", W.TIME_TEXT),
+        "region_col": given.get("region_column", W.REGION_TEXT),
+        "temperature_col": given.get("temperature_column", W.TEMPERATURE),
+    }
+    bound = {"region": region, "categorie": category}
+    if "weather_sql" in given:
+        publish(W.with_obs_time(obs, quote(columns["time_col"])), "meteo_raw", cache=False)
+        weather = run_sql(spark, given["weather_sql"], bound)
+    else:
+        weather = W.weekly_mean_temperature(obs, region=region, **columns)
+    publish(weather, "meteo_agg", cache=False)
+    if "report_sql" not in given:
+        return R.report_with_weather(load, weather, region=region, category=category)
+    publish(load, REGIONAL, cache=False)
+    return run_sql(spark, given["report_sql"], bound)
+
+
 def regional_weather_report(
     spark: SparkSession,
     data_dir: str,
@@ -51,24 +86,12 @@ def regional_weather_report(
     when a JDBC url is given, writes the report to ``jdbc_table`` (failing
     by default when it exists). Returns the report.
 
-    ``weather_sql`` replaces the weekly aggregate: it reads view ``meteo_raw``,
-    the observations with ``obs_time``. ``report_sql`` replaces the report: it
-    reads views ``regional_consumption`` and ``meteo_agg``. Both may use the bound
-    parameters ``:region`` and ``:categorie``.
+    ``weather_sql`` and ``report_sql`` replace its statements, see
+    :func:`configured_report`.
     """
+    statements = {"weather_sql": weather_sql, "report_sql": report_sql}
     obs, load = observations(spark, data_dir), regional(spark, data_dir)
-    bound = {"region": region, "categorie": category}
-    if weather_sql:
-        publish(W.with_obs_time(obs), "meteo_raw", cache=False)
-        weather = run_sql(spark, weather_sql, bound)
-    else:
-        weather = W.weekly_mean_temperature(obs, region=region)
-    publish(weather, "meteo_agg", cache=False)
-    if report_sql:
-        publish(load, REGIONAL, cache=False)
-        report = run_sql(spark, report_sql, bound)
-    else:
-        report = R.report_with_weather(load, weather, region=region, category=category)
+    report = configured_report(load, obs, statements, region=region, category=category)
     if jdbc_url:
         write_jdbc(
             report,

@@ -65,6 +65,20 @@ def weather_stream_latest_per_station(spark: SparkSession, data_dir: str, work_d
     return SW.read_latest_per_station(spark, f"{work}/latest")
 
 
+def station_outage_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Times at which a station sent nothing for over a day, from the stream."""
+    work = work_dir or new_work_dir(spark, "station_outages")
+    SW.station_outages_stream(
+        spark,
+        table_path(data_dir, "weather_obs"),
+        target=f"{work}/outages",
+        seen=f"{work}/seen",
+        checkpoint=f"{work}/checkpoint",
+        max_files_per_trigger=FILES_PER_BATCH,
+    )
+    return SW.read_outages(spark, f"{work}/outages")
+
+
 def consumption_stream_below_normal(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Below-normal alerts from the publication stream, each exactly once."""
     work = work_dir or new_work_dir(spark, "consumption_alerts")

@@ -1,11 +1,13 @@
 """Restartable merge of monthly publication batches into a current-state table.
 
 Batches are the UTC calendar months of ``date_publication``, applied oldest
-first. Applying one writes its latest row per key to the target's change log,
-which records a month only after its write has returned. After a stop the job
+first, a year's worth in each pass over the source. A pass writes every month's
+latest row per key to a folder of its own in the target's change log, which
+records the months only after the write has returned. After a stop the job
 resumes with the first month that isn't recorded; what an interrupted write left
-behind is never read. Reading the target resolves the log per key by the latest
-publication, which is the merge rule "replace only when later".
+behind is never read. A month is recorded with its number of rows, so one that has
+grown since is applied again. Reading the target resolves the log per key by the
+latest publication, which is the merge rule "replace only when later".
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from gridweek.operators.consumption import CURRENT_COLUMNS, STATE_ORDER, latest_
 from gridweek.sources import keyed_log
 
 KEY = ("zone_id", "segment", "date_debut")
+MONTHS_PER_PASS = 12
 
 
 def with_batch_month(source: DataFrame) -> DataFrame:
@@ -27,39 +30,49 @@ def with_batch_month(source: DataFrame) -> DataFrame:
     return source.withColumn("batch_month", month).withColumn("segment", canonical_segment(F.col("segment_client")))
 
 
-def batch_months(rows: DataFrame) -> list[tuple[str, int]]:
-    """Publication months, oldest first, each with its number of rows of unknown segment."""
-    unknown = F.count_if(F.col("segment").isNull()).alias("unknown")
-    months = rows.where(F.col("batch_month").isNotNull()).groupBy("batch_month").agg(unknown)
-    return [(r["batch_month"], r["unknown"]) for r in months.orderBy("batch_month").collect()]
+def batch_months(rows: DataFrame) -> list:
+    """Publication months, oldest first, with their numbers of rows and of rows of unknown segment."""
+    counts = F.count("*").alias("rows"), F.count_if(F.col("segment").isNull()).alias("unknown")
+    months = rows.where(F.col("batch_month").isNotNull()).groupBy("batch_month").agg(*counts)
+    return months.orderBy("batch_month").collect()
 
 
-def month_rows(rows: DataFrame, month: str) -> DataFrame:
-    """Rows of one month; the time range lets the scan skip files of other months."""
-    start = F.lit(f"{month}-01T00:00:00Z").cast("timestamp")
-    near = F.col("date_publication").between(start, start + F.expr("INTERVAL 32 DAYS"))
-    return rows.where(near & (F.col("batch_month") == month))
+def _batch_id(month) -> str:
+    return f"{month['batch_month']}/{month['rows']}"
+
+
+def rows_between(rows: DataFrame, first: str, last: str) -> DataFrame:
+    """Rows of the months ``first`` to ``last``; the time range lets the scan skip files of other months."""
+    start, end = (F.lit(f"{month}-01T00:00:00Z").cast("timestamp") for month in (first, last))
+    near = F.col("date_publication").between(start, end + F.expr("INTERVAL 32 DAYS"))
+    return rows.where(near & F.col("batch_month").between(first, last))
 
 
 def merge_monthly_batches(
     source: DataFrame, *, target: str, quarantine: str, stop_after: int | None = None
 ) -> list[str]:
-    """Apply every unrecorded month of ``source`` in order; return the months applied now.
+    """Apply every month of ``source`` that is new or has grown, in order; return the months applied now.
 
-    A recorded month isn't read again, so merge months once they are complete.
-    Rows whose segment is unknown go to ``quarantine``. ``stop_after`` stops
-    after that many months; calling again resumes with the next one.
+    Rows whose segment is unknown go to ``quarantine``, where those of a month
+    that has grown replace the ones before. ``stop_after`` stops after that many
+    months; calling again resumes with the next one.
     """
     spark, rows = source.sparkSession, with_batch_month(source)
     done = keyed_log.recorded_batches(spark, target)
-    todo = [(month, unknown) for month, unknown in batch_months(rows) if month not in done]
-    for month, unknown in todo[:stop_after]:
-        batch = month_rows(rows, month)
-        if unknown:
-            keyed_log.write_batch(batch.where(F.col("segment").isNull()).drop("segment"), quarantine, month)
-        keyed_log.write_batch(latest_per_key(batch.where(F.col("segment").isNotNull())), target, month)
+    todo = [m for m in batch_months(rows) if _batch_id(m) not in done][:stop_after]
+    for i in range(0, len(todo), MONTHS_PER_PASS):
+        months = todo[i : i + MONTHS_PER_PASS]
+        ids = {m["batch_month"]: _batch_id(m) for m in months}
+        batch = rows_between(rows, min(ids), max(ids)).where(F.col("batch_month").isin(list(ids)))
+        odd = {m["batch_month"]: _batch_id(m) for m in months if m["unknown"]}
+        if odd:
+            unknown = batch.where(F.col("segment").isNull()).drop("segment")
+            keyed_log.write_batches(unknown, quarantine, "batch_month", odd)
+        known = latest_per_key(batch.where(F.col("segment").isNotNull()), "batch_month")
+        empty = [ids.pop(m["batch_month"]) for m in months if m["unknown"] == m["rows"]]
+        keyed_log.write_batches(known, target, "batch_month", ids, empty)
     keyed_log.fold(spark, target, lambda log: keyed_log.resolve(log, KEY, STATE_ORDER))
-    return [month for month, _ in todo[:stop_after]]
+    return [m["batch_month"] for m in todo]
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:

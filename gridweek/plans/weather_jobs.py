@@ -9,7 +9,7 @@ from gridweek.functions.timestamps import iso_week, iso_year, utc_date
 from gridweek.operators import weather as W
 from gridweek.operators.relational import publish
 from gridweek.session import new_work_dir
-from gridweek.sources.tables import read_table
+from gridweek.sources.tables import read_table, stored
 
 OBS = "weather_obs"
 
@@ -166,3 +166,9 @@ def weather_spike_screen(spark: SparkSession, data_dir: str, out_dir: str | None
     screened = W.screen_spikes(observations(spark, data_dir))
     screened.write.partitionBy("is_spike").parquet(out_dir)
     return spark.read.schema(screened.schema).parquet(out_dir).select(*screened.columns)
+
+
+def weather_neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading compared with those of nearby stations at the same time."""
+    readings = stored(W.latest_temperatures(observations(spark, data_dir)), "latest-temperatures")
+    return W.neighbour_check(readings, stations(spark, data_dir))

@@ -9,7 +9,7 @@ changes a result. With ``available_now`` a job drains what is there and stops.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridweek.functions.timestamps import iso_week, parse_timestamp, utc_date, week_monday
@@ -159,3 +159,67 @@ def read_latest_per_station(spark: SparkSession, target: str) -> DataFrame:
     """Current table of :func:`latest_per_station_stream`."""
     current = keyed_log.read_current(spark, target, ["station_id"], STATION_ORDER)
     return current.select("station_id", "obs_time", "temperature", "region", "received_at")
+
+
+def station_outages_stream(
+    spark: SparkSession,
+    source: str,
+    *,
+    target: str,
+    seen: str,
+    checkpoint: str,
+    silence_hours: int = 24,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+):
+    """Alert when a station has sent nothing for ``silence_hours``, and note its return.
+
+    Time is the latest arrival of any station, so the files must come in order of
+    ``received_at``; any row is a sign of life. Log ``seen`` keeps each station's
+    last arrival. A micro-batch writes an outage when time passes its limit while
+    the station is still silent, and again with ``resumed_at`` once it is back.
+    Outages are recorded before the arrivals that led to them, so a batch that was
+    cut off is repeated from the same state and written once.
+    """
+    rows = read_stream(spark, source, max_files_per_trigger)
+    limit = F.expr(f"INTERVAL {silence_hours} HOURS")
+    state = "station_id long, received_at timestamp"
+
+    def latest(log: DataFrame) -> DataFrame:
+        return log.groupBy("station_id").agg(F.max("received_at").alias("received_at"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log = keyed_log.read_log(spark, seen)
+        before = latest(log) if log is not None else spark.createDataFrame([], state)
+        arrivals = batch.select(F.col("id_omm_station").alias("station_id"), "received_at").distinct()
+        was, now = (df.agg(F.max("received_at")).first()[0] for df in (before, arrivals))
+        if now is None:
+            return
+        following = F.lead("received_at").over(Window.partitionBy("station_id").orderBy("received_at"))
+        gaps = before.unionByName(arrivals).distinct().select(
+            "station_id",
+            F.col("received_at").alias("silent_since"),
+            (F.col("received_at") + limit).alias("alert_at"),
+            following.alias("resumed_at"),
+        )
+        back = F.col("resumed_at") > F.col("alert_at")
+        # A station still silent is reported by the batch in which time passes its limit.
+        silent = F.isnull("resumed_at") & (F.col("alert_at") < F.lit(now))
+        if was is not None:
+            silent &= F.col("alert_at") >= F.lit(was)
+        keyed_log.write_batch(gaps.where(back | silent), target, batch_id)
+        keyed_log.write_batch(latest(arrivals), seen, batch_id)
+        keyed_log.fold(spark, target, _outages)
+        keyed_log.fold(spark, seen, latest)
+
+    query = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return run(query, available_now)
+
+
+def _outages(log: DataFrame) -> DataFrame:
+    return keyed_log.resolve(log, ["station_id", "silent_since"], ["resumed_at"])
+
+
+def read_outages(spark: SparkSession, target: str) -> DataFrame:
+    """Every outage once, with the station's return if it is known."""
+    return _outages(keyed_log.read_log(spark, target)).select("station_id", "silent_since", "alert_at", "resumed_at")

@@ -119,3 +119,10 @@ def test_compare_counts_reports_disagreement(spark):
     assert got == {"x": (2, 1, False), "y": (1, 2, False), "z": (0, 0, True)}
     assert row_count(sql_rows.limit(0)).first().rows == 0
     assert row_count(sql_rows, "t").first() == ("t", 3)
+
+
+def test_delimiters_of_many_files(spark, tmp_path):
+    for n in range(200):
+        (tmp_path / f"export {n}.csv").write_text("a;b;c,d\n1;2;3" if n % 2 else "a,b\n1,2")
+    found = {r["file"]: r["delimiter"] for r in detect_delimiters(spark, str(tmp_path)).collect()}
+    assert found == {f"export {n}.csv": ";" if n % 2 else "," for n in range(200)}

@@ -181,7 +181,7 @@ def test_monthly_upsert_resumes_after_an_interrupted_write(spark):
     args = dict(target=f"{out}/state", quarantine=f"{out}/q")
     assert upsert.merge_monthly_batches(source, stop_after=1, **args) == ["2023-01"]
     # Part of the second month was written when the run stopped.
-    upsert.month_rows(upsert.with_batch_month(source), "2023-02").limit(0).write.parquet(f"{out}/state/data-cut-off")
+    upsert.rows_between(upsert.with_batch_month(source), "2023-02", "2023-02").limit(0).write.parquet(f"{out}/state/data-cut-off")
     assert upsert.merge_monthly_batches(source, **args) == ["2023-02", "2023-03"]
     assert upsert.merge_monthly_batches(source, **args) == []
     got = upsert.read_target(spark, f"{out}/state")
@@ -190,6 +190,52 @@ def test_monthly_upsert_resumes_after_an_interrupted_write(spark):
     assert keyed_log.read_log(spark, f"{out}/q").count() == 1
 
 
+def test_monthly_upsert_applies_a_month_again_when_it_has_grown(spark):
+    source = spark.createDataFrame(CONSO, CONSO_SCHEMA)
+    out = tempfile.mkdtemp(prefix="gridweek-out-")
+    args = dict(target=f"{out}/state", quarantine=f"{out}/q")
+    unknown = spark.createDataFrame([(*CONSO[0][:1], "made up", *CONSO[0][2:8], ts(2023, 5, 1))], CONSO_SCHEMA)
+    for rows in (source.limit(1), source.limit(3), source, source.unionByName(unknown)):
+        upsert.merge_monthly_batches(rows, **args)
+        expected = latest_revision(rows).drop("n_versions")
+        assert_same_rows(to_pandas(upsert.read_target(spark, f"{out}/state")), to_pandas(expected))
+    assert upsert.merge_monthly_batches(source.unionByName(unknown), **args) == []
+    assert keyed_log.read_log(spark, f"{out}/q").count() == 2
+
+
+def test_a_long_log_keeps_few_files_in_use(spark):
+    out = tempfile.mkdtemp(prefix="gridweek-out-")
+    for i in range(40):
+        keyed_log.write_batch(spark.createDataFrame([(1, i), (i, 0)], "k long, v long").coalesce(1), out, i)
+        keyed_log.fold(spark, out, lambda log: keyed_log.resolve(log, ["k"], ["v"]), at=4)
+        assert len(keyed_log.current_folders(spark, out)) <= 3 * 3
+    latest = max(os.listdir(f"{out}/ledger"), key=lambda name: int(name.partition("=")[2]))
+    assert len([f for f in os.listdir(f"{out}/ledger/{latest}") if f.endswith(".parquet")]) <= 4
+    assert keyed_log.recorded_batches(spark, out) >= {str(i) for i in range(40)}
+    current = dict(map(tuple, keyed_log.read_current(spark, out, ["k"], ["v"]).collect()))
+    assert current == {1: 39} | {i: 0 for i in range(40) if i != 1}
+
+
+def test_outages_are_reported_while_a_station_is_silent(spark):
+    row = lambda station, day, hour=0: obs_row(station, None, None, None, ts(2023, 1, day, hour))
+    batches = [[row(1, 1), row(2, 1), row(1, 2)], [row(1, 3), row(1, 3, 1)], [row(2, 4), row(1, 4, 2), row(3, 4, 3)]]
+    root, folder = source_with(spark, batches[:1], OBS_SCHEMA)
+    out = tempfile.mkdtemp(prefix="gridweek-out-")
+    args = dict(target=f"{out}/outages", seen=f"{out}/seen", checkpoint=f"{out}/ck", max_files_per_trigger=1)
+    outage = lambda station, day, hour, resumed: (station, ts(2023, 1, day, hour), ts(2023, 1, day + 1, hour), resumed)
+    expected = [
+        [],
+        [outage(2, 1, 0, None)],
+        [outage(1, 3, 1, ts(2023, 1, 4, 2)), outage(2, 1, 0, ts(2023, 1, 4))],
+    ]
+    for n, wanted in enumerate(expected):
+        if n:
+            add_file(spark, root, folder, batches[n], OBS_SCHEMA, n)
+        SW.station_outages_stream(spark, folder, **args)
+        got = [tuple(v and v.astimezone(UTC) if i else v for i, v in enumerate(r)) for r in SW.read_outages(spark, args["target"]).collect()]
+        assert sorted(got, key=lambda r: r[0]) == wanted
+
+
 def test_log_takes_a_batch_once_and_shrinks_when_folded(spark):
     out = tempfile.mkdtemp(prefix="gridweek-out-")
     for i in range(5):
