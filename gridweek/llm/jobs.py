@@ -93,7 +93,7 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's number of lines and, for each line that matches another, its class and links.
+    """Every document's number of lines and, for each line that matches another, its class, links and removal.
 
     A document without such lines has one row, in which all but ``n_lines`` is null.
     """

@@ -23,6 +23,10 @@ SIMILARITY = 0.8
 SHINGLE_WORDS = 5
 #: Hash buckets in which shingles are counted to order them by rarity.
 RARITY_BUCKETS = 1 << 16
+#: Of each line, every so many shingles are counted for that. Any order gives the exact result.
+RARITY_STEP = 4
+#: Bits of a shingle's hash that are kept below the power of two of its bucket's size.
+HASH_BITS = 57
 #: A set of shingles that makes up more than this share of all lines is hot; there are fewer than 1 / share.
 HOT_SHARE = 1e-4
 
@@ -31,17 +35,18 @@ BLANKS = r" \t\u000b\u000c\r"
 LINE = ["doc_id", "line_no"]
 
 
-def all_shingles(line: str) -> Column:
-    """Hashes of a line's shingles, repeats included; none for a blank line.
+def all_shingles(line: str, step: int = 1) -> Column:
+    """Hashes of every ``step``-th shingle of a line, repeats included; none for a blank line.
 
-    A line of fewer than five words is one shingle. The words are bound to a
-    lambda variable so that they are split only once.
+    A line of fewer than five words is one shingle, as ``get`` gives null beyond
+    the end and hashes skip nulls. The words are bound to a lambda variable so
+    that they are split only once.
     """
+    words = ", ".join(f"get(words, i + {k})" for k in range(SHINGLE_WORDS))
     return F.expr(
         f"""transform(array(split(btrim({line}, '{BLANKS}'), '[{BLANKS}]+')), words ->
               if(words[0] = '', array(), transform(
-                sequence(1, greatest(size(words) - {SHINGLE_WORDS - 1}, 1)),
-                i -> xxhash64(slice(words, i, {SHINGLE_WORDS})))))[0]"""
+                sequence(0, greatest(size(words) - {SHINGLE_WORDS}, 0), {step}), i -> xxhash64({words}))))[0]"""
     )
 
 
@@ -56,24 +61,24 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def _rarity(lines: DataFrame) -> DataFrame:
-    """One row with the number of shingles in each hash bucket, over all lines."""
-    hashes = lines.select(F.explode_outer(all_shingles("line")).alias("shingle")).filter("shingle IS NOT NULL")
+    """One row with the size of each hash bucket of shingles, in powers of two, over some shingles of every line."""
+    hashes = lines.select(F.explode(all_shingles("line", RARITY_STEP)).alias("shingle"))
     counts = hashes.groupBy(F.expr(f"shingle & {RARITY_BUCKETS - 1}").alias("bucket")).count()
     every = lines.sparkSession.range(RARITY_BUCKETS).join(counts, F.col("id") == F.col("bucket"), "left")
     ordered = every.agg(F.array_sort(F.collect_list(F.struct("id", F.coalesce("count", F.lit(0)).alias("n")))).alias("b"))
-    return ordered.select(F.expr("transform(b, x -> cast(least(x.n, 32767) AS int))"))
+    return ordered.select(F.expr("transform(b, x -> cast(ceil(log2(x.n + 1)) AS int))"))
 
 
 def _measured(lines: DataFrame) -> DataFrame:
     """Per line with shingles: a key of its set, the set's size and its rarest shingles in order.
 
-    A shingle is a number whose high bits are its bucket's count and whose low
-    48 bits are its hash, so that numeric order is order of rarity.
+    A shingle is a number whose high bits are its bucket's size and whose low
+    bits are its hash, so that numeric order is order of rarity.
     """
     counts = staged(_rarity(lines).toDF("counts"), "rarity")
     ordered = F.expr(
         f"""transform(array(counts), c -> sort_array(transform(shingles, s ->
-              shiftleft(cast(c[cast(s & {RARITY_BUCKETS - 1} AS int)] AS bigint), 48) | (s & 281474976710655))))[0]"""
+              shiftleft(cast(c[cast(s & {RARITY_BUCKETS - 1} AS int)] AS bigint), {HASH_BITS}) | (s & {(1 << HASH_BITS) - 1}))))[0]"""
     )
     shingled = lines.select(*LINE, line_shingles("line").alias("shingles")).withColumn("counts", counts.scalar())
     sized = shingled.select(*LINE, F.explode(F.array(ordered)).alias("tokens")).filter("size(tokens) > 0")
@@ -94,53 +99,71 @@ def _may_match(a: str, b: str) -> Column:
     )
 
 
-def _line_sets(documents: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Shingle sets of all lines that occur in ``pairs``, read from the texts again."""
-    lines = pairs.select(*LINE).unionByName(
-        pairs.select(F.col("earlier_doc_id").alias("doc_id"), F.col("earlier_line_no").alias("line_no"))
-    )
-    wanted = staged(lines.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")), "wanted-lines")
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts = split_by_keys(texts, wanted)[0].join(wanted, "doc_id")
-    chosen = texts.select(
-        "doc_id",
-        F.explode(
-            F.expr(r"transform(array(split(text, '\n')), l -> transform(wanted, i -> struct(i AS line_no, l[i] AS line)))[0]")
-        ).alias("at"),
+def _shingle_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``set_key`` and whole shingle set of the lines in ``wanted``, read from the texts again."""
+    key = F.xxhash64(*LINE).alias("line_key")
+    wanted = wanted.select("*", key)
+    lines = split_by_keys(_lines(documents).select("*", key), wanted, "line_key")[0]
+    found = lines.select(*LINE, line_shingles("line").alias("shingles")).join(wanted, LINE)
+    return staged(found.select("set_key", "shingles"), "line-sets")
+
+
+def _posted(lines: DataFrame, sets: DataFrame) -> DataFrame:
+    """Sets by each of their rarest shingles; of hot sets, which are fewer than 1 / HOT_SHARE, only the first line's."""
+    hot = sets.filter(F.col("copies") > HOT_SHARE * lines.count()).select("set_key", "first")
+    searched = lines.join(F.broadcast(hot), "set_key", "left").filter(
+        F.col("first").isNull() | (F.struct(*LINE) == F.col("first"))
     )
-    return staged(chosen.select("doc_id", "at.line_no", line_shingles("at.line").alias("shingles")), "line-sets")
+    return searched.select("set_key", "members", F.posexplode("rarest").alias("place", "shingle"))
 
 
-def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """Pairs whose whole shingle sets reach the similarity."""
-    pairs = staged(pairs.distinct(), "line-pairs")
-    sets = _line_sets(documents, pairs)
-    later = sets.select(*LINE, F.col("shingles").alias("own"))
-    earlier = sets.select(F.col("doc_id").alias("earlier_doc_id"), F.col("line_no").alias("earlier_line_no"), "shingles")
-    both = pairs.join(later, LINE).join(earlier, ["earlier_doc_id", "earlier_line_no"])
-    shared = both.withColumn("common", F.size(F.array_intersect("own", "shingles")))
+def _set_links(posted: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
+    """All pairs ``a``, ``b`` of different sets that reach the similarity."""
+    # Most shingles have a single set; they are sorted out first, so that only one shuffle sees them.
+    around = Window.partitionBy("shingle")
+    several = posted.withColumn("differ", F.min("set_key").over(around) != F.max("set_key").over(around)).filter("differ")
+    shared = several.groupBy("shingle", "set_key").agg(F.min("members").alias("members"), F.min("place").alias("place"))
+    shared = staged(shared, "shared-shingles")
+    order = F.expr("a.shingle = b.shingle AND a.set_key < b.set_key")
+    pairs = shared.alias("a").join(shared.alias("b"), order & _may_match("a", "b"))
+    pairs = staged(pairs.select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).distinct(), "line-pairs")
+
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    whole = _shingle_sets(documents, staged(sets.join(ends, "set_key").select("set_key", "first.*"), "wanted-lines"))
+    both = pairs.join(whole.select(F.col("set_key").alias("a"), F.col("shingles").alias("own")), "a").join(
+        whole.select(F.col("set_key").alias("b"), "shingles"), "b"
+    )
+    common = F.size(F.array_intersect("own", "shingles"))
     alike = F.expr(f"common >= {SIMILARITY}BD * (size(own) + size(shingles) - common)")
-    return staged(shared.filter(alike).select(*pairs.columns), "near-lines")
+    return staged(both.withColumn("common", common).filter(alike).select("a", "b"), "near-lines")
 
 
-def _posted(measured: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Lines by each of their rarest shingles; of hot sets, which are fewer than 1 / HOT_SHARE, only the first line."""
-    total = measured.count()
-    hot = firsts.filter(F.col("copies") > HOT_SHARE * total).select("set_key", "first")
-    searched = measured.join(F.broadcast(hot), "set_key", "left").filter(
-        F.col("first").isNull() | (F.struct(*LINE) == F.col("first"))
-    )
-    return searched.select(*LINE, "set_key", "members", F.posexplode("rarest").alias("place", "shingle"))
+def _matched(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Lines with their set, sets that several lines or similar sets share, and links between sets.
+
+    A set has its ``first`` line, its number of similar sets, ``n_links``, and the
+    earliest line of those, ``near``.
+    """
+    lines = staged(_measured(_lines(documents)), "lines")
+    sets = lines.groupBy("set_key").agg(F.min(F.struct(*LINE)).alias("first"), F.count("*").alias("copies"))
+    sets = staged(sets, "sets")
+    links = _set_links(_posted(lines, sets), sets, documents)
+    ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    others = sets.select(F.col("set_key").alias("b"), F.col("first").alias("other"))
+    near = ends.join(others, "b").groupBy("a").agg(F.count("*").alias("n_links"), F.min("other").alias("near"))
+    found = sets.join(near, sets["set_key"] == near["a"], "left").filter("copies > 1 OR n_links > 0")
+    found = staged(found.select("set_key", "first", F.coalesce("n_links", F.lit(0)).alias("n_links"), "near"), "equal-lines")
+    return lines.select(*LINE, "set_key"), found, links
 
 
-def _equal_sets(measured: DataFrame) -> DataFrame:
-    """First line and number of lines of every set that several lines have."""
-    firsts = measured.groupBy("set_key").agg(F.min(F.struct(*LINE)).alias("first"), F.count("*").alias("copies"))
-    return staged(firsts.filter("copies > 1"), "equal-lines")
+def _earlier(first: str = "first", near: str = "near") -> Column:
+    """The earliest line that matches a line and comes before it, or null."""
+    line = F.struct(*LINE)
+    return F.when(F.least(first, near) < line, F.least(first, near))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
-    """Lines that match an earlier line, and one such earlier line for each.
+    """Lines that match an earlier line, and the earliest such line for each.
 
     Returns ``doc_id``, ``line_no`` (from 0), ``earlier_doc_id`` and
     ``earlier_line_no``. Lines end at line feeds and are ordered by document id
@@ -151,108 +174,39 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     documents without an id take no part, and rows that share an id count as one
     document. Only ``doc_id`` and ``text`` are read.
     """
-    measured = staged(_measured(_lines(documents)), "lines")
-
-    # Equal sets: all but the first line of each are repeats.
-    firsts = _equal_sets(measured)
-    equal = (
-        measured.select(*LINE, "set_key")
-        .join(firsts, "set_key")
-        .filter(F.struct(*LINE) > F.col("first"))
-        .select(*LINE, F.col("first.doc_id").alias("earlier_doc_id"), F.col("first.line_no").alias("earlier_line_no"))
-    )
-    equal = staged(equal, "repeated-lines")
-
-    posted = _posted(measured, firsts)
-
-    # Of the lines that share a rare shingle, only those whose set differs from the first one's are of interest.
-    until_here = Window.partitionBy("shingle").orderBy(*LINE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    head = F.first(F.struct(*LINE, "set_key", "members", "place")).over(until_here)
-    met = posted.withColumn("head", head).filter("set_key <> head.set_key")
-    met = staged(met.join(equal.select(*LINE), LINE, "left_anti"), "shared-shingles")
-
-    # Most repeats match the first line that shares a rare shingle. Only what is left meets all earlier lines.
-    to_head = met.alias("a").filter(_may_match("a", "head"))
-    to_head = to_head.select(
-        *LINE, F.col("head.doc_id").alias("earlier_doc_id"), F.col("head.line_no").alias("earlier_line_no")
-    )
-    near = _verified(to_head, documents)
-    open_lines = met.join(near.select(*LINE).distinct(), LINE, "left_anti").alias("a")
-    earlier = met.alias("b")
-    order = F.expr("a.shingle = b.shingle AND struct(b.doc_id, b.line_no) < struct(a.doc_id, a.line_no)")
-    others = open_lines.join(earlier, order & _may_match("a", "b")).select(
-        "a.doc_id", "a.line_no", F.col("b.doc_id").alias("earlier_doc_id"), F.col("b.line_no").alias("earlier_line_no")
-    )
-    matches = equal.unionByName(near).unionByName(_verified(others, documents))
-    first = matches.groupBy(*LINE).agg(F.min(F.struct("earlier_doc_id", "earlier_line_no")).alias("earlier"))
-    return first.select(*LINE, "earlier.*")
-
-
-def _set_links(posted: DataFrame, documents: DataFrame) -> DataFrame:
-    """All pairs of different sets that reach the similarity, each set given by its key and first line."""
-    # Most shingles have a single set; they are sorted out first, so that only one shuffle sees them.
-    around = Window.partitionBy("shingle")
-    several = posted.withColumn("differ", F.min("set_key").over(around) != F.max("set_key").over(around)).filter("differ")
-    shared = several.groupBy("shingle", "set_key").agg(
-        F.min(F.struct(*LINE)).alias("line"), F.min("members").alias("members"), F.min("place").alias("place")
-    )
-    shared = staged(shared, "shared-shingles")
-    order = F.expr("a.shingle = b.shingle AND b.line < a.line")
-    pairs = shared.alias("a").join(shared.alias("b"), order & _may_match("a", "b"))
-    return _verified(
-        pairs.select(
-            "a.line.*",
-            F.col("b.line.doc_id").alias("earlier_doc_id"),
-            F.col("b.line.line_no").alias("earlier_line_no"),
-            F.col("a.set_key").alias("set_key"),
-            F.col("b.set_key").alias("earlier_set_key"),
-        ),
-        documents,
+    lines, sets, _ = _matched(documents)
+    found = lines.join(sets, "set_key").withColumn("earlier", _earlier()).filter("earlier IS NOT NULL")
+    return found.select(
+        *LINE, F.col("earlier.doc_id").alias("earlier_doc_id"), F.col("earlier.line_no").alias("earlier_line_no")
     )
 
 
 def line_classes(documents: DataFrame) -> DataFrame:
-    """Every line that matches another one, with its class and all links between different lines.
+    """Every line that matches another one: its class, its links and whether it is removed.
 
     Lines match as in ``repeated_lines``. Lines with equal shingle sets are given
     by the first of them, ``first_doc_id`` and ``first_line_no``. ``n_links`` is
     the number of different sets that match the line's own. A class is what hangs
     together over links, named by its first line, ``class_doc_id`` and
-    ``class_line_no``. The first line of a set has one row for each matching set
-    that begins earlier, whose first line is ``near_doc_id`` and ``near_line_no``.
-    These are null in the one row of any other line.
+    ``class_line_no``. ``removed`` says whether the line matches an earlier one, of
+    which the earliest is ``earlier_doc_id`` and ``earlier_line_no``.
     """
-    measured = staged(_measured(_lines(documents)), "lines")
-    firsts = _equal_sets(measured)
-    links = _set_links(_posted(measured, firsts), documents)
-
-    ends = links.select("set_key", F.struct(*LINE).alias("first")).unionByName(
-        links.select(
-            F.col("earlier_set_key").alias("set_key"),
-            F.struct(F.col("earlier_doc_id").alias("doc_id"), F.col("earlier_line_no").alias("line_no")).alias("first"),
-        )
-    )
-    alone = firsts.select("set_key", "first", F.lit(0).alias("link"))
-    sets = ends.withColumn("link", F.lit(1)).unionByName(alone).groupBy("set_key")
-    sets = sets.agg(F.min("first").alias("first"), F.sum("link").alias("n_links"))
-    found = connected_components(links.select(F.col("set_key").alias("a"), F.col("earlier_set_key").alias("b")))
-    sets = sets.join(found, F.col("set_key") == F.col("node"), "left")
-    sets = staged(sets.select("set_key", "first", "n_links", F.coalesce("component", "set_key").alias("root")), "line-sets")
-    classes = sets.groupBy("root").agg(F.min("first").alias("class"))
-    lines = measured.select(*LINE, "set_key").join(sets.join(classes, "root"), "set_key")
-
-    near = links.select(
-        *LINE, F.col("earlier_doc_id").alias("near_doc_id"), F.col("earlier_line_no").alias("near_line_no")
-    )
-    return lines.join(near, LINE, "left").select(
+    lines, sets, links = _matched(documents)
+    found = connected_components(links)
+    rooted = sets.join(found, F.col("set_key") == F.col("node"), "left")
+    rooted = staged(rooted.select("set_key", "first", "n_links", "near", F.coalesce("component", "set_key").alias("root")), "line-roots")
+    classes = rooted.groupBy("root").agg(F.min("first").alias("class"))
+    matched = lines.join(rooted.join(classes, "root"), "set_key").withColumn("earlier", _earlier())
+    return matched.select(
         *LINE,
         F.col("first.doc_id").alias("first_doc_id"),
         F.col("first.line_no").alias("first_line_no"),
         F.col("class.doc_id").alias("class_doc_id"),
         F.col("class.line_no").alias("class_line_no"),
         "n_links",
-        "near_doc_id",
-        "near_line_no",
+        F.isnotnull("earlier").alias("removed"),
+        F.col("earlier.doc_id").alias("earlier_doc_id"),
+        F.col("earlier.line_no").alias("earlier_line_no"),
     )
 
 

@@ -65,13 +65,27 @@ def test_classes_and_links_as_by_brute_force(spark):
     wanted = set()
     for a in lines:
         if near[a] or sum(f == first[a] for f in first.values()) > 1:
-            earlier = [b for b in near[a] if b < a] if a == first[a] else []
-            wanted |= {(*a, *first[a], *root[a], len(near[a]), *b) for b in earlier or [(None, None)]}
+            earlier = [b for b in {*near[a], first[a]} if b < a]
+            wanted.add((*a, *first[a], *root[a], len(near[a]), bool(earlier), *min(earlier, default=(None, None))))
     rng.shuffle(rows)
     got = [tuple(r) for r in line_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
     assert len(got) == len(wanted) and set(got) == wanted
 
 
+def test_many_lines_with_few_repeats(spark):
+    rng = random.Random(6)
+    lines = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(6)) for _ in range(21_000)]
+    lines += [rng.choice(lines) for _ in range(300)]
+    rng.shuffle(lines)
+    rows = [(i // 100, "\n".join(lines[i : i + 100])) for i in range(0, len(lines), 100)]
+    first, wanted = {}, set()
+    for i, line in enumerate(lines):
+        if first.setdefault(line, i) < i:
+            wanted.add((*divmod(i, 100), *divmod(first[line], 100)))
+    found = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == wanted
+
+
 def test_words_end_at_blanks_and_not_at_letters(spark):
     rows = [
         (1, "one two three four of five"),
