@@ -1,7 +1,7 @@
 """Restartable merge of monthly publication batches into a current-state table.
 
 Batches are the UTC calendar months of ``date_publication``, applied oldest
-first, a year's worth in each pass over the source. A pass writes every month's
+first, two years' worth in each pass over the source. A pass writes every month's
 latest row per key to a folder of its own in the target's change log, which
 records the months only after the write has returned. After a stop the job
 resumes with the first month that isn't recorded; what an interrupted write left
@@ -21,7 +21,7 @@ from gridweek.operators.consumption import CURRENT_COLUMNS, STATE_ORDER, latest_
 from gridweek.sources import keyed_log
 
 KEY = ("zone_id", "segment", "date_debut")
-MONTHS_PER_PASS = 12
+MONTHS_PER_PASS = 24
 
 
 def with_batch_month(source: DataFrame) -> DataFrame:
