@@ -13,6 +13,7 @@ conversation of any length never has to fit into one task.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import groupby, islice
 
@@ -31,6 +32,8 @@ RUN = 512
 #: Characters of a text by which turns alike in all else are dealt out.
 DEALT_CHARS = 256
 TURN_MARK, END_MARK = "<|{role}|>\n", "<|end|>\n"
+#: Beginnings of such marks inside a text.
+MARKS = re.compile(rf"<\|(?=(?:{'|'.join(ROLES)}|end)\|>)")
 
 #: (state before, state after) -> (roles of empty turns inserted, merged); what is missing is not allowed.
 STEPS = {
@@ -134,14 +137,19 @@ def repaired(turns: list[tuple[int, str]], before: int, after: int, is_last: boo
     return out, cost
 
 
+def _plain(text: str) -> str:
+    """A text whose marks, if it holds any, no longer begin or end a turn."""
+    return MARKS.sub("< |", text)
+
+
 def rendered(turns: list[tuple[int, str]], is_first: bool, is_last: bool) -> str:
     """Text of a run; the texts of all runs of a conversation in a row are the whole of it."""
     out = []
     for n, (role, text) in enumerate(turns):
         if role == START:
-            out.append("\n" + text)
+            out.append("\n" + _plain(text))
         else:
-            out.append((END_MARK if n or not is_first else "") + TURN_MARK.format(role=ROLES[role - 1]) + text)
+            out.append((END_MARK if n or not is_first else "") + TURN_MARK.format(role=ROLES[role - 1]) + _plain(text))
     return "".join(out) + (END_MARK if is_last else "")
 
 

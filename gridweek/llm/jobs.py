@@ -34,8 +34,9 @@ def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     rules = quality_rules.learned_from(documents, read_table(spark, data_dir, "labels"))
     counts = [f"text_counts.{name}" for name in quality_rules.COUNTS]
+    base, more = counts[:5], counts[5:]
     return quality_rules.judged(documents.select("doc_id", "text"), rules).select(
-        "doc_id", *counts, "base_failed", "kept"
+        "doc_id", *base, "base_failed", "kept", *more
     )
 
 
@@ -103,9 +104,12 @@ def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document go into a mix of all sources by weight."""
+    """How many words of every document go into a mix of all sources by weight, and to which of its shards."""
     mix = mixing.mix_documents(read_table(spark, data_dir, "documents"))
-    return mix.groupBy("doc_id", "size", "source_size", "target").agg(F.sum("words").alias("taken"))
+    part = F.when(F.col("words") > 0, F.struct("shard", "copy", "words"))
+    return mix.groupBy("doc_id", "size", "source_size", "target").agg(
+        F.sum("words").alias("taken"), F.array_sort(F.collect_list(part)).alias("shards")
+    )
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

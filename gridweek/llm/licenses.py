@@ -77,11 +77,12 @@ def phrase_places(words: list[bytes]) -> tuple[list[int], set[str]]:
     """Word numbers at which a phrase begins, and the phrases' labels."""
     line, places, labels = b" " + b" ".join(words) + b" ", [], set()
     for phrase, label in PHRASES.items():
-        at = line.find(wanted := f" {phrase} ".encode())
+        at, counted, place = line.find(wanted := f" {phrase} ".encode()), 0, 0
         while at >= 0:
-            places.append(line.count(b" ", 0, at))
+            place += line.count(b" ", counted, at)
+            places.append(place)
             labels.add(label)
-            at = line.find(wanted, at + 1)
+            counted, at = at, line.find(wanted, at + 1)
     return places, labels
 
 

@@ -219,7 +219,10 @@ def drop_repeated_lines(documents: DataFrame, repeats: DataFrame) -> DataFrame:
     gone = staged(repeats.groupBy("doc_id").agg(F.collect_set("line_no").alias("gone_lines")), "gone-lines")
     affected, untouched = split_by_keys(documents, gone)
     gone = gone.select(F.col("doc_id").alias("gone_doc_id"), "gone_lines")
-    both = affected.join(gone, affected["doc_id"] == gone["gone_doc_id"], "left")
+    # The other columns in a single one, so that their names can't clash.
+    others = F.struct(*(F.col(c) for c in documents.columns if c != "text")).alias("others")
+    both = affected.select("doc_id", "text", others)
+    both = both.join(gone, both["doc_id"] == gone["gone_doc_id"], "left")
     # A map lookup per line would be slow for long documents; set difference is not.
     rest = F.expr(
         r"""CASE WHEN gone_lines IS NULL THEN text ELSE
@@ -227,4 +230,5 @@ def drop_repeated_lines(documents: DataFrame, repeats: DataFrame) -> DataFrame:
                 array_except(sequence(0, size(l) - 1), gone_lines), i -> l[i]), '\n'))[0] END"""
     )
     kept = both.withColumn("text", rest).filter(r"gone_lines IS NULL OR text RLIKE '[^ \\t\\n\\u000b\\f\\r]'")
-    return kept.select(*documents.columns).unionByName(untouched)
+    columns = [F.col("text") if c == "text" else F.col("others").getField(c).alias(c) for c in documents.columns]
+    return kept.select(*columns).unionByName(untouched)

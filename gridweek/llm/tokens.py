@@ -49,7 +49,7 @@ class WordEncoder(dict):
         if not self._by_parts or any(s in text for s in self._specials):
             return self._encode(text)
         letters = text.rstrip(MARKS)
-        if letters != text and letters[-1:].isalpha():
+        if letters != text and letters.isascii() and letters.isalpha():
             return self[letters.encode()] + self[text[len(letters) :].encode()]
         if text.isascii() and text.isalpha():
             return self._letters(text) if text.islower() else self[text.lower().encode()]

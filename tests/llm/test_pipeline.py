@@ -63,6 +63,19 @@ def test_rows_count_on_their_own_whatever_their_ids(spark):
     assert sorted((r["doc_id"] or 0, r["text"]) for r in mixed.collect()) == sorted((i or 0, t) for i, t in rows)
 
 
+def test_further_columns_pass_through_whatever_their_names(spark, folder):
+    path, _ = folder
+    docs = spark.read.parquet(f"{path}/documents.parquet")
+    names = ["row_key", "row", "kept", "base_failed", "text_counts", "words", "shard", "gone_lines"]
+    docs = corpus_pipeline.staged(docs.selectExpr("*", *(f"doc_id AS {name}" for name in names)), "clashes")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        columns = docs.columns
+        docs = corpus_pipeline.staged(stage(spark, docs, path), "stage")
+        assert docs.columns == columns
+        assert docs.filter(" OR ".join(f"NOT {name} <=> doc_id" for name in names)).count() == 0
+    assert docs.count() > 0
+
+
 def test_whole_run_on_odd_and_empty_tables(spark, folder):
     assert corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd")).count() > 0
     path = new_work_dir(spark, "pipeline-test")

@@ -15,7 +15,7 @@ from gridweek.session import new_work_dir
 
 FILE = tokenizer_file("word_bpe_49k.json")
 #: Made up for the test: scripts, marks and blanks that tokenizers treat in special ways.
-ODD = "It's  WE'll don't! É é ΑΣ Σ x y 東京123 <|endoftext|> a<|startoftext|>b \x1c'S' DON'T. x--- É!! …,, <> ab<|endoftext|>!! 'ſ İI ​ #$%& 😀!!"
+ODD = "İ! Aİ, ßß? It's  WE'll don't! É é ΑΣ Σ x y 東京123 <|endoftext|> a<|startoftext|>b \x1c'S' DON'T. x--- É!! …,, <> ab<|endoftext|>!! 'ſ İI ​ #$%& 😀!!"
 
 
 def whole(text, end):
