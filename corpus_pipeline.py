@@ -30,7 +30,8 @@ def _with_length(documents: DataFrame) -> DataFrame:
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the base check and the rules learned from the labels."""
     rules = quality_rules.learned_from(docs, read_table(spark, sf_dir, "labels"))
-    return quality_rules.judged(docs, rules).filter("kept").select(*docs.columns)
+    # The whole row in one column, so that none of its names can clash with new ones.
+    return quality_rules.judged(docs.select("text", F.struct("*").alias("row")), rules).filter("kept").select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,23 +41,23 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group: that with the smallest id, one without an id only if none has any."""
-    keyed = with_row_keys(docs)
+    keyed = with_row_keys(docs.select("doc_id", "text", F.struct("*").alias("row")))
     found = simhash.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), shingle_words=3)
     grouped = found.select(F.col("doc_id").alias("row_key"), "component_id").join(
         keyed.select("row_key", F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"), "row_key").alias("rank")), "row_key"
     )
     firsts = grouped.groupBy("component_id").agg(F.min("rank").alias("first"), F.count("*").alias("members"))
     others = grouped.join(firsts.filter("members > 1"), "component_id").filter("row_key <> first.row_key")
-    return keyed.join(others.select("row_key"), "row_key", "left_anti").select(*docs.columns)
+    return keyed.join(others.select("row_key"), "row_key", "left_anti").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as a mix of all sources by weight takes them."""
-    keyed = with_row_keys(docs)
+    keyed = with_row_keys(docs.select("source", "text", F.struct("*").alias("row")))
     # Drawn by content: ids may be missing or repeat, and row keys change with the files.
-    drawn = keyed.withColumn("doc_id", F.xxhash64(*docs.columns))
+    drawn = keyed.withColumn("doc_id", F.xxhash64("row"))
     mix = mixing.mix_documents(drawn, carried=("row_key",))
-    return mixing.mixed_texts(keyed, mix, "row_key").select(*docs.columns)
+    return mixing.mixed_texts(keyed, mix, "row_key").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
