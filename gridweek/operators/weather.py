@@ -27,6 +27,7 @@ from gridweek.functions.timestamps import (
     week_year,
 )
 from gridweek.operators.relational import quote
+from gridweek.sources.tables import stored
 
 TIME_TEXT = "date_obs"
 REGION_TEXT = "region_name"
@@ -313,7 +314,7 @@ def screen_spikes(obs: DataFrame, factor: float = 8.0) -> DataFrame:
     that they are to find. Readings without a temperature are left out.
     """
     readings = latest_temperatures(obs).where(F.col("temperature").isNotNull())
-    readings = readings.withColumn("month", F.month(utc_date("obs_time")))
+    readings = stored(readings.withColumn("month", F.month(utc_date("obs_time"))), "monthly-readings")
     group = ["station_id", "month"]
     centred = readings.join(readings.groupBy(*group).agg(F.median("temperature").alias("centre")), group)
     distance = F.abs(F.col("temperature") - F.col("centre"))

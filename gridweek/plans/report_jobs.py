@@ -16,7 +16,7 @@ from gridweek.operators.relational import publish, quote
 from gridweek.plans import consumption_jobs
 from gridweek.plans.catalog import run_sql
 from gridweek.sources.jdbc import DEFAULT_TABLE, write_jdbc
-from gridweek.sources.tables import read_table
+from gridweek.sources.tables import read_table, stored
 
 REGIONAL = "regional_consumption"
 
@@ -216,7 +216,9 @@ def _forecast_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     zones = read_table(spark, data_dir, "delivery_zones").select("zone_id", "code_region")
     names = regions(spark, data_dir).select("code_region", F.col("nom_region").alias("region"))
     zone_regions = zones.join(names, "code_region").select("zone_id", "region")
-    return FC.training_rows(consumption_jobs.current(spark, data_dir), zone_regions, _weekly_clean(spark, data_dir))
+    rows = FC.training_rows(consumption_jobs.current(spark, data_dir), zone_regions, _weekly_clean(spark, data_dir))
+    # Training and prediction pass over these rows many times.
+    return stored(rows, "forecast-rows")
 
 
 def normal_consumption_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

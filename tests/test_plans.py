@@ -87,3 +87,8 @@ def test_current_state_needs_one_exchange(spark, folder):
 def test_clean_readings_cache_nothing(spark, folder):
     spark.catalog.clearCache()
     assert "InMemoryRelation" not in plan(weather_jobs.weekly_region_temperature_clean(spark, folder))
+
+
+@pytest.mark.parametrize("job", [report_jobs.normal_consumption_forecast, report_jobs.temperature_adjusted_savings])
+def test_models_do_not_read_the_weather_again(spark, job):
+    assert "weather_obs" not in job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
