@@ -65,8 +65,9 @@ def test_classes_and_links_as_by_brute_force(spark):
     wanted = set()
     for a in lines:
         if near[a] or sum(f == first[a] for f in first.values()) > 1:
-            earlier = [b for b in {*near[a], first[a]} if b < a]
-            wanted.add((*a, *first[a], *root[a], len(near[a]), bool(earlier), *min(earlier, default=(None, None))))
+            earlier = [b for b in near[a] if b < a] if a == first[a] else []
+            removed = any(b < a for b in {*near[a], first[a]})
+            wanted |= {(*a, *first[a], *root[a], len(near[a]), *b, removed) for b in earlier or [(None, None)]}
     rng.shuffle(rows)
     got = [tuple(r) for r in line_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
     assert len(got) == len(wanted) and set(got) == wanted
