@@ -2,12 +2,13 @@
 
 An exact set-similarity join over the lines' five-word shingles. A line's
 shingles are ordered by rarity; two lines of Jaccard similarity 0.8 must then
-have one of their first, rarest fifth in common. Pairs that meet there pass a
-filter on their lengths and one on the shingle's positions before their whole
-sets are compared. Common passages, whose shingles come last in the order,
-bring no pairs together by themselves.
+have one of their first, rarest fifth in common. Pairs that meet there pass
+filters on their lengths, on the shingles' positions and on how many rare
+shingles they share before their whole sets are compared. Common passages, whose
+shingles come last in the order, bring no pairs together by themselves.
 
-Everything is a DataFrame expression; no Python runs on the executors.
+Equal sets are searched as one. Shingles are hashed in Arrow batches, which takes
+a small part of the time that SQL functions need; all else is DataFrame code.
 """
 
 from __future__ import annotations
@@ -17,127 +18,111 @@ from pyspark.sql import functions as F
 
 from gridweek.llm.components import connected_components
 from gridweek.llm.key_filter import split_by_keys
+from gridweek.llm.line_shingles import shingled_lines
 from gridweek.llm.staging import staged
 
 SIMILARITY = 0.8
 SHINGLE_WORDS = 5
-#: Hash buckets in which shingles are counted to order them by rarity.
-RARITY_BUCKETS = 1 << 16
-#: A set of shingles that makes up more than this share of all lines is hot; there are fewer than 1 / share.
-HOT_SHARE = 1e-4
 
 #: As in SQL text, where \f would be the letter f.
 BLANKS = r" \t\u000b\u000c\r"
 LINE = ["doc_id", "line_no"]
 
 
-def all_shingles(line: str) -> Column:
-    """Hashes of a line's shingles, repeats included; none for a blank line.
+def line_shingles(line: str) -> Column:
+    """The set of a line's shingle hashes; empty for a blank line.
 
     A line of fewer than five words is one shingle, as ``get`` gives null beyond
     the end and hashes skip nulls. The words are bound to a lambda variable so
     that they are split only once.
     """
     shingle = ", ".join(f"get(words, i + {k})" for k in range(SHINGLE_WORDS))
-    return F.expr(
-        f"""transform(array(split(btrim({line}, '{BLANKS}'), '[{BLANKS}]+')), words ->
-              if(words[0] = '', array(), transform(
-                sequence(0, greatest(size(words) - {SHINGLE_WORDS}, 0)), i -> xxhash64({shingle}))))[0]"""
+    return F.array_distinct(
+        F.expr(
+            f"""transform(array(split(btrim({line}, '{BLANKS}'), '[{BLANKS}]+')), words ->
+                  if(words[0] = '', array(), transform(
+                    sequence(0, greatest(size(words) - {SHINGLE_WORDS}, 0)), i -> xxhash64({shingle}))))[0]"""
+        )
     )
 
 
-def line_shingles(line: str) -> Column:
-    """The set of a line's shingle hashes."""
-    return F.array_distinct(all_shingles(line))
-
-
-def _lines(documents: DataFrame) -> DataFrame:
-    texts = documents.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+def _measured(documents: DataFrame) -> DataFrame:
+    """Every line with words, the key and size of its set of shingles, and the rarest of them."""
+    texts = documents.filter("doc_id IS NOT NULL AND text IS NOT NULL")
+    texts = texts.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    return staged(shingled_lines(texts, SHINGLE_WORDS, SIMILARITY), "lines")
 
 
-def _rarity(lines: DataFrame) -> DataFrame:
-    """One row with the number of shingles in each hash bucket, over all lines."""
-    hashes = lines.select(F.explode_outer(all_shingles("line")).alias("shingle")).filter("shingle IS NOT NULL")
-    counts = hashes.groupBy(F.expr(f"shingle & {RARITY_BUCKETS - 1}").alias("bucket")).count()
-    every = lines.sparkSession.range(RARITY_BUCKETS).join(counts, F.col("id") == F.col("bucket"), "left")
-    ordered = every.agg(F.array_sort(F.collect_list(F.struct("id", F.coalesce("count", F.lit(0)).alias("n")))).alias("b"))
-    return ordered.select(F.expr("transform(b, x -> cast(least(x.n, 32767) AS int))"))
+def _sets(measured: DataFrame) -> DataFrame:
+    """First line and number of lines of every set."""
+    firsts = measured.groupBy("set_key").agg(F.min(F.struct(*LINE)).alias("first"), F.count("*").alias("copies"))
+    return staged(firsts, "line-sets")
 
 
-def _measured(lines: DataFrame) -> DataFrame:
-    """Per line with shingles: a key of its set, the set's size and its rarest shingles in order.
+def _candidates(measured: DataFrame) -> DataFrame:
+    """Keys ``a`` < ``b`` of different sets that may reach the similarity."""
+    posted = measured.select("set_key", "members", F.posexplode("rarest").alias("place", "shingle"))
+    # Most shingles have a single set; they are sorted out first, so that only one shuffle sees them.
+    around = Window.partitionBy("shingle")
+    several = posted.withColumn("differ", F.min("set_key").over(around) != F.max("set_key").over(around)).filter("differ")
+    shared = several.groupBy("shingle", "set_key").agg(F.min("members").alias("members"), F.min("place").alias("place"))
+    shared = staged(shared, "shared-shingles")
 
-    A shingle is a number whose high bits are its bucket's count and whose low
-    48 bits are its hash, so that numeric order is order of rarity.
-    """
-    counts = staged(_rarity(lines).toDF("counts"), "rarity")
-    ordered = F.expr(
-        f"""transform(array(counts), c -> sort_array(transform(shingles, s ->
-              shiftleft(cast(c[cast(s & {RARITY_BUCKETS - 1} AS int)] AS bigint), 48) | (s & 281474976710655))))[0]"""
+    # What two sets must have in common, less a little for rounding.
+    needed = f"{SIMILARITY}BD / (1 + {SIMILARITY}BD) * (a.members + b.members) - 0.001BD"
+    may_match = F.expr(
+        f"""a.shingle = b.shingle AND a.set_key < b.set_key
+        AND least(a.members, b.members) >= {SIMILARITY}BD * greatest(a.members, b.members)
+        AND least(a.place, b.place) + least(a.members - a.place, b.members - b.place) >= {needed}"""
     )
-    shingled = lines.select(*LINE, line_shingles("line").alias("shingles")).withColumn("counts", counts.scalar())
-    sized = shingled.select(*LINE, F.explode(F.array(ordered)).alias("tokens")).filter("size(tokens) > 0")
-    return sized.select(
-        *LINE,
-        F.xxhash64("tokens").alias("set_key"),
-        F.size("tokens").alias("members"),
-        F.expr(f"slice(tokens, 1, size(tokens) - cast(ceil({SIMILARITY}BD * size(tokens)) AS int) + 1)").alias("rarest"),
+    met = shared.alias("a").join(shared.alias("b"), may_match).groupBy(
+        F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")
     )
-
-
-def _may_match(a: str, b: str) -> Column:
-    """Length and positional filters for two lines that share a shingle at ``place``."""
-    return F.expr(
-        f"""least({a}.members, {b}.members) >= {SIMILARITY}BD * greatest({a}.members, {b}.members)
-        AND least({a}.members - {a}.place, {b}.members - {b}.place)
-            >= {SIMILARITY}BD / (1 + {SIMILARITY}BD) * ({a}.members + {b}.members) - 0.001BD"""
+    # Nothing is shared before the first place at which they meet. Of the set whose rare shingles
+    # end first, all shared ones among these have met, so only its other shingles can add to them.
+    rest = F.expr("least(a.members - a.place, b.members - b.place)")
+    others = F.expr(f"ceil({SIMILARITY}BD * greatest(a.members, b.members)) - 1")
+    counted = met.agg(
+        F.count("*").alias("shared"), F.max(rest).alias("rest"), F.max(others).alias("others"), F.max(F.expr(needed)).alias("needed")
     )
+    return staged(counted.filter("rest >= needed AND shared + others >= needed").select("a", "b"), "line-pairs")
 
 
-def _line_sets(documents: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Shingle sets of all lines that occur in ``pairs``, read from the texts again."""
-    lines = pairs.select(*LINE).unionByName(
-        pairs.select(F.col("earlier_doc_id").alias("doc_id"), F.col("earlier_line_no").alias("line_no"))
+def _shingle_sets(documents: DataFrame, lines: DataFrame) -> DataFrame:
+    """``set_key``, ``first`` and whole set of shingles for the first lines in ``lines``, read from the texts again."""
+    wanted = lines.groupBy(F.col("first.doc_id").alias("doc_id")).agg(
+        F.collect_list(F.struct("set_key", "first")).alias("wanted")
     )
-    wanted = staged(lines.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")), "wanted-lines")
+    wanted = staged(wanted, "wanted-lines")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     texts = split_by_keys(texts, wanted)[0].join(wanted, "doc_id")
-    chosen = texts.select(
-        "doc_id",
-        F.explode(
-            F.expr(r"transform(array(split(text, '\n')), l -> transform(wanted, i -> struct(i AS line_no, l[i] AS line)))[0]")
-        ).alias("at"),
-    )
-    return staged(chosen.select("doc_id", "at.line_no", line_shingles("at.line").alias("shingles")), "line-sets")
-
-
-def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """Pairs whose whole shingle sets reach the similarity."""
-    pairs = staged(pairs.distinct(), "line-pairs")
-    sets = _line_sets(documents, pairs)
-    later = sets.select(*LINE, F.col("shingles").alias("own"))
-    earlier = sets.select(F.col("doc_id").alias("earlier_doc_id"), F.col("line_no").alias("earlier_line_no"), "shingles")
-    both = pairs.join(later, LINE).join(earlier, ["earlier_doc_id", "earlier_line_no"])
-    shared = both.withColumn("common", F.size(F.array_intersect("own", "shingles")))
-    alike = F.expr(f"common >= {SIMILARITY}BD * (size(own) + size(shingles) - common)")
-    return staged(shared.filter(alike).select(*pairs.columns), "near-lines")
-
-
-def _posted(measured: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Lines by each of their rarest shingles; of hot sets, which are fewer than 1 / HOT_SHARE, only the first line."""
-    total = measured.count()
-    hot = firsts.filter(F.col("copies") > HOT_SHARE * total).select("set_key", "first")
-    searched = measured.join(F.broadcast(hot), "set_key", "left").filter(
-        F.col("first").isNull() | (F.struct(*LINE) == F.col("first"))
-    )
-    return searched.select(*LINE, "set_key", "members", F.posexplode("rarest").alias("place", "shingle"))
+    at = r"transform(array(split(text, '\n')), l -> transform(wanted, w -> struct(w.*, l[w.first.line_no] AS line)))[0]"
+    at = at.replace("w.*", "w.set_key AS set_key, w.first AS first")
+    chosen = texts.select(F.explode(F.expr(at)).alias("at"))
+    return staged(chosen.select("at.set_key", "at.first", line_shingles("at.line").alias("shingles")), "shingle-sets")
 
 
-def _equal_sets(measured: DataFrame) -> DataFrame:
-    """First line and number of lines of every set that several lines have."""
-    firsts = measured.groupBy("set_key").agg(F.min(F.struct(*LINE)).alias("first"), F.count("*").alias("copies"))
-    return staged(firsts.filter("copies > 1"), "equal-lines")
+def _set_links(measured: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
+    """All pairs of different sets that reach the similarity, each set given by its key and first line."""
+    pairs = _candidates(measured)
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    found = _shingle_sets(documents, sets.join(ends, "set_key"))
+    side = lambda name: found.select(
+        F.col("set_key").alias(name), F.struct("first", "set_key").alias(f"{name}_set"), F.col("shingles").alias(f"{name}_all")
+    )
+    both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("common", F.size(F.array_intersect("a_all", "b_all")))
+    alike = both.filter(f"common >= {SIMILARITY}BD * (size(a_all) + size(b_all) - common)")
+    ordered = alike.select(F.greatest("a_set", "b_set").alias("later"), F.least("a_set", "b_set").alias("earlier")).distinct()
+    return staged(
+        ordered.select(
+            "later.first.*",
+            F.col("earlier.first.doc_id").alias("earlier_doc_id"),
+            F.col("earlier.first.line_no").alias("earlier_line_no"),
+            F.col("later.set_key").alias("set_key"),
+            F.col("earlier.set_key").alias("earlier_set_key"),
+        ),
+        "near-lines",
+    )
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -152,63 +137,14 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     documents without an id take no part, and rows that share an id count as one
     document. Only ``doc_id`` and ``text`` are read.
     """
-    measured = staged(_measured(_lines(documents)), "lines")
-
-    # Equal sets: all but the first line of each are repeats.
-    firsts = _equal_sets(measured)
-    equal = (
-        measured.select(*LINE, "set_key")
-        .join(firsts, "set_key")
-        .filter(F.struct(*LINE) > F.col("first"))
-        .select(*LINE, F.col("first.doc_id").alias("earlier_doc_id"), F.col("first.line_no").alias("earlier_line_no"))
-    )
-    equal = staged(equal, "repeated-lines")
-
-    posted = _posted(measured, firsts)
-
-    # Of the lines that share a rare shingle, only those whose set differs from the first one's are of interest.
-    until_here = Window.partitionBy("shingle").orderBy(*LINE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    head = F.first(F.struct(*LINE, "set_key", "members", "place")).over(until_here)
-    met = posted.withColumn("head", head).filter("set_key <> head.set_key")
-    met = staged(met.join(equal.select(*LINE), LINE, "left_anti"), "shared-shingles")
-
-    # Most repeats match the first line that shares a rare shingle. Only what is left meets all earlier lines.
-    to_head = met.alias("a").filter(_may_match("a", "head"))
-    to_head = to_head.select(
-        *LINE, F.col("head.doc_id").alias("earlier_doc_id"), F.col("head.line_no").alias("earlier_line_no")
-    )
-    near = _verified(to_head, documents)
-    open_lines = met.join(near.select(*LINE).distinct(), LINE, "left_anti").alias("a")
-    earlier = met.alias("b")
-    order = F.expr("a.shingle = b.shingle AND struct(b.doc_id, b.line_no) < struct(a.doc_id, a.line_no)")
-    others = open_lines.join(earlier, order & _may_match("a", "b")).select(
-        "a.doc_id", "a.line_no", F.col("b.doc_id").alias("earlier_doc_id"), F.col("b.line_no").alias("earlier_line_no")
-    )
-    matches = equal.unionByName(near).unionByName(_verified(others, documents))
-    first = matches.groupBy(*LINE).agg(F.min(F.struct("earlier_doc_id", "earlier_line_no")).alias("earlier"))
-    return first.select(*LINE, "earlier.*")
-
-
-def _set_links(posted: DataFrame, documents: DataFrame) -> DataFrame:
-    """All pairs of different sets that reach the similarity, each set given by its key and first line."""
-    # Most shingles have a single set; they are sorted out first, so that only one shuffle sees them.
-    around = Window.partitionBy("shingle")
-    several = posted.withColumn("differ", F.min("set_key").over(around) != F.max("set_key").over(around)).filter("differ")
-    shared = several.groupBy("shingle", "set_key").agg(
-        F.min(F.struct(*LINE)).alias("line"), F.min("members").alias("members"), F.min("place").alias("place")
-    )
-    shared = staged(shared, "shared-shingles")
-    order = F.expr("a.shingle = b.shingle AND b.line < a.line")
-    pairs = shared.alias("a").join(shared.alias("b"), order & _may_match("a", "b"))
-    return _verified(
-        pairs.select(
-            "a.line.*",
-            F.col("b.line.doc_id").alias("earlier_doc_id"),
-            F.col("b.line.line_no").alias("earlier_line_no"),
-            F.col("a.set_key").alias("set_key"),
-            F.col("b.set_key").alias("earlier_set_key"),
-        ),
-        documents,
+    measured = _measured(documents)
+    sets = _sets(measured)
+    equal = measured.select(*LINE, "set_key").join(sets.filter("copies > 1"), "set_key")
+    equal = equal.filter(F.struct(*LINE) > F.col("first")).select(*LINE, F.col("first").alias("earlier"))
+    near = _set_links(measured, sets, documents).groupBy(*LINE)
+    near = near.agg(F.min(F.struct(F.col("earlier_doc_id").alias("doc_id"), F.col("earlier_line_no").alias("line_no"))).alias("earlier"))
+    return equal.unionByName(near).select(
+        *LINE, F.col("earlier").getField("doc_id").alias("earlier_doc_id"), F.col("earlier").getField("line_no").alias("earlier_line_no")
     )
 
 
@@ -224,9 +160,9 @@ def line_classes(documents: DataFrame) -> DataFrame:
     These are null in the one row of any other line. ``removed`` says whether any
     earlier line matches.
     """
-    measured = staged(_measured(_lines(documents)), "lines")
-    firsts = _equal_sets(measured)
-    links = _set_links(_posted(measured, firsts), documents)
+    measured = _measured(documents)
+    firsts = _sets(measured)
+    links = _set_links(measured, firsts, documents)
 
     ends = links.select("set_key", F.struct(*LINE).alias("first")).unionByName(
         links.select(
@@ -234,12 +170,12 @@ def line_classes(documents: DataFrame) -> DataFrame:
             F.struct(F.col("earlier_doc_id").alias("doc_id"), F.col("earlier_line_no").alias("line_no")).alias("first"),
         )
     )
-    alone = firsts.select("set_key", "first", F.lit(0).alias("link"))
+    alone = firsts.filter("copies > 1").select("set_key", "first", F.lit(0).alias("link"))
     sets = ends.withColumn("link", F.lit(1)).unionByName(alone).groupBy("set_key")
     sets = sets.agg(F.min("first").alias("first"), F.sum("link").alias("n_links"))
     found = connected_components(links.select(F.col("set_key").alias("a"), F.col("earlier_set_key").alias("b")))
     sets = sets.join(found, F.col("set_key") == F.col("node"), "left")
-    sets = staged(sets.select("set_key", "first", "n_links", F.coalesce("component", "set_key").alias("root")), "line-sets")
+    sets = staged(sets.select("set_key", "first", "n_links", F.coalesce("component", "set_key").alias("root")), "linked-sets")
     classes = sets.groupBy("root").agg(F.min("first").alias("class"))
     lines = measured.select(*LINE, "set_key").join(sets.join(classes, "root"), "set_key")
 
