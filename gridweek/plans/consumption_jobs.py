@@ -16,7 +16,7 @@ from gridweek.operators import consumption as C
 from gridweek.operators import savings as S
 from gridweek.operators.relational import earliest, preview, project, publish, slice_by
 from gridweek.session import new_work_dir
-from gridweek.sources.tables import read_table
+from gridweek.sources.tables import read_table, write_partitions
 
 WEEKLY = "weekly_consumption"
 REGIONAL = "regional_consumption"
@@ -185,7 +185,7 @@ def consumption_validate_quarantine(
     )
     out_dir = out_dir or new_work_dir(spark, "consumption_validation")
     status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    classified.withColumn("status", status).write.partitionBy("status").parquet(out_dir)
+    write_partitions(classified.withColumn("status", status), out_dir, "status")
     classified = spark.read.parquet(out_dir).drop("status")
     return classified.select(
         "zone_id",

@@ -1,14 +1,37 @@
-"""Comparison of weather readings with neighbours, over rows made here."""
+"""Weather jobs over rows made here: routing to tables and comparison with neighbours."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import DataFrameWriter
+
 from gridweek.operators import weather as W
+from gridweek.plans import weather_jobs
+from gridweek.sources.tables import OPEN_FILES
 
 NOON = dt.datetime(2023, 1, 1, 12)
 
 
+def test_rows_are_routed_without_sorting(spark, tmp_path, monkeypatch):
+    rows = [(1, "2023-01-01T12:00:00Z", "Bretagne", NOON), (1, "n/a", "Bretagne", NOON), (2, "2023-01-01T12:00Z", " ", NOON)]
+    obs = spark.createDataFrame(rows, "id_omm_station long, date_obs string, region_name string, received_at timestamp")
+    obs.write.parquet(f"{tmp_path}/weather_obs.parquet")
+    spark.createDataFrame([(1,)], "id_omm_station long").write.parquet(f"{tmp_path}/weather_stations.parquet")
+    before, write, open_files = spark.conf.get(OPEN_FILES), DataFrameWriter.parquet, []
+
+    def watched(self, path, *args, **kwargs):
+        open_files.append(int(spark.conf.get(OPEN_FILES)))
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    found = weather_jobs.weather_validate_quarantine(spark, str(tmp_path), f"{tmp_path}/out")
+    assert sorted((r.station_id, r.reason or "") for r in found.collect()) == [(1, ""), (1, "bad_time"), (2, "no_region")]
+    assert spark.read.parquet(f"{tmp_path}/out/status=clean").count() == 1
+    assert len(open_files) == 1 and open_files[0] >= 2
+    assert spark.conf.get(OPEN_FILES) == before
+
+
 def test_neighbours_are_compared_by_station(spark, monkeypatch):
     places = [(1, 48.0, 2.0), (2, 48.1, 2.0), (3, 48.0, 2.1), (4, -21.0, 55.0)]
     stations = spark.createDataFrame(places, "id_omm_station long, latitude double, longitude double")
