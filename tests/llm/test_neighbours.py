@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -69,3 +71,13 @@ def test_odd_vectors_and_ties(spark):
     assert all(g[1] == pytest.approx(e[1]) for q in got for g, e in zip(got[q], expected[q], strict=True))
     assert len(result(frame.filter("vec_id < 4"), F.col("vec_id") == 1, 5)[1]) == 2
     assert result(frame.limit(0), F.col("vec_id") == 1, 5) == {}
+
+
+def test_a_full_sample_is_compared_in_little_memory():
+    unit = np.random.default_rng(3).standard_normal((neighbours.SAMPLE, 8))
+    tracemalloc.start()
+    near = sample_neighbours(unit, 10)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert near.shape == (len(unit), 10)
+    assert peak < 100e6
