@@ -1,9 +1,11 @@
 """Removed byte strings against a plain search over all strings."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from gridweek.llm import suffix_dedup
 from gridweek.llm.suffix_dedup import anchored, cut_repeats, multikey_order
@@ -73,3 +75,14 @@ def test_repeated_rows_and_empty_tables(spark):
     rows = spark.createDataFrame([(1, text)] * 3, "doc_id long, text string")
     assert [(r["doc_id"], bytes(r["kept"])) for r in cut_repeats(rows).collect()] == [(1, b"")] * 3
     assert cut_repeats(rows.limit(0)).count() == 0
+
+
+def test_a_full_bucket_is_sorted_in_little_memory():
+    tokens = np.random.default_rng(4).integers(0, 1 << 40, (len(suffix_dedup.NAMES), suffix_dedup.BUCKET))
+    bucket = pa.table(list(tokens), suffix_dedup.NAMES)
+    tracemalloc.start()
+    found = suffix_dedup.sorted_bucket(bucket, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {0, suffix_dedup.BUCKET - 1} <= set(found["place"].to_pylist())
+    assert peak < 64e6
