@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from gridweek.llm.packing import LEAST_CUT, Windows, filled, pack_documents
 from gridweek.llm.token_files import decode_ids, encode_ids, read_token_files, with_starts, write_token_files
-from gridweek.llm.tokens import tokenizer_file, word_encoder
+from gridweek.llm.tokens import WordEncoder, tokenizer_file, word_encoder
 from gridweek.session import new_work_dir
 
 FILE = tokenizer_file("word_bpe_49k.json")
@@ -37,6 +37,14 @@ def test_words_give_the_ids_of_the_whole_text(documents):
         assert np.frombuffer(encoder.encode(text and text.encode()), "<u4").tolist() == whole(text, 1)[:-1]
 
 
+def test_accented_words_skip_the_slow_way(monkeypatch):
+    encoder, text = WordEncoder(FILE), "Élève niño, ÇA ß! ñandú"
+    slow = []
+    monkeypatch.setattr(encoder, "_encode", lambda word: slow.append(word) or WordEncoder._encode(encoder, word))
+    assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == whole(text, 1)[:-1]
+    assert slow == [",", "!"]
+
+
 @pytest.mark.parametrize("size", [0, 1, 127, 128, 129, 5000])
 def test_blocks_round_trip(size):
     rng = np.random.default_rng(size)
