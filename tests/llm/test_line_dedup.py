@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from gridweek.llm.line_dedup import drop_repeated_lines, line_classes, repeated_lines
+from gridweek.llm.line_dedup import _measured, _meetings, drop_repeated_lines, line_classes, repeated_lines
 
 
 def shingles(line):
@@ -73,6 +73,16 @@ def test_classes_and_links_as_by_brute_force(spark):
     assert len(got) == len(wanted) and set(got) == wanted
 
 
+def test_edited_copies_meet_about_once(spark):
+    base = [f"w{i}" for i in range(100)]
+    rows = [(i, " ".join([*base[:i], f"x{i}", *base[i + 1 :]])) for i in range(0, 100, 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    met = _meetings(_measured(docs)).collect()
+    assert len(set(met)) == 20 * 19 / 2  # any two have at least 86 of 106 shingles in common
+    assert len(met) < 4 * len(set(met))
+    assert len(repeated_lines(docs).collect()) == 19
+
+
 def test_many_lines_with_few_repeats(spark):
     rng = random.Random(6)
     lines = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(6)) for _ in range(21_000)]
